@@ -207,3 +207,55 @@ def apply_transfers(stock: DataFrame, requests: DataFrame, shops: DataFrame,
         .sortWithinPartitions("isbn", "kind", "request_id")
     )
     return TransferResult(events.mapInPandas(_fold_transfers, TRANSFER_OUTPUT))
+
+
+# ---------------------------------------------------------------------------
+# Load-by-load upserts
+
+
+def _read_if_exists(spark, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:  # a table that was never written has no path yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def apply_loads(rows: DataFrame, load: Column, path: str, loads_per_commit: int = 400) -> list:
+    """Append pending loads to the table at ``path``; return the loads applied by this call.
+
+    Loads (the values of ``load``) are applied in ascending order,
+    ``loads_per_commit`` per job.  Each job writes one new partition
+    ``_commit=<k>`` holding the rows of its loads together with their ``_load``
+    value, so the table itself records which loads are applied: after a stop
+    the next call picks up exactly the loads still missing.  A partition becomes
+    visible only when its job commits, and re-applying a load only adds copies
+    that :func:`resolve_latest` collapses, so it changes nothing.
+    """
+    spark = rows.sparkSession
+    tagged = rows.withColumn("_load", load)
+    existing = _read_if_exists(spark, path)
+    wanted = tagged.select("_load").distinct()
+    commit = 0
+    if existing is not None:
+        wanted = wanted.join(existing.select("_load").distinct(), "_load", "left_anti")
+        last = existing.agg(F.max("_commit")).first()[0]
+        commit = 0 if last is None else int(last) + 1
+    # one small row per load, not per order
+    pending = sorted(r["_load"] for r in wanted.collect())
+    for i in range(0, len(pending), loads_per_commit):
+        chunk = pending[i:i + loads_per_commit]
+        (tagged.filter(F.col("_load").isin(chunk))
+         .withColumn("_commit", F.lit(commit))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_commit").parquet(path))
+        commit += 1
+    return pending
+
+
+def resolve_latest(table: DataFrame, key: str, version: str) -> DataFrame:
+    """The upsert result: per key, the row with the greatest ``version`` (ties keep one copy)."""
+    from kvarn.operators.relational import first_per_key
+
+    return first_per_key(table.drop("_load", "_commit"), [key], [F.col(version).desc()])

@@ -406,3 +406,19 @@ def bookstore_load_validate(spark: SparkSession, folder: str) -> DataFrame:
     for r in reports[1:]:
         result = result.unionByName(r)
     return result
+
+
+def orders_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge daily order loads into one orders table, resumable after a stop.
+
+    A load is the set of rows loaded on one calendar day.  Pending loads are
+    appended as partitions of a persistent table (idempotent per load); the
+    merged table keeps, per order number, the row loaded last.
+    """
+    from kvarn.operators.maintenance import apply_loads, resolve_latest
+
+    orders = Tables(spark, folder).book_orders
+    path = work_path(spark, "order_loads", _snapshot_name(folder))
+    apply_loads(orders, F.to_date("loaded_at"), path)
+    merged = resolve_latest(spark.read.parquet(path), "order_no", "loaded_at")
+    return merged.select("order_no", "member_id", "shop_id", "order_date", "loaded_at")
