@@ -356,3 +356,41 @@ def resolve_titles(items: DataFrame, searches: DataFrame, id_col: str = "movie_i
         "search", status.alias("status"), resolved_id.alias(id_col),
         F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Approximate cosine top-n (opt-in, for catalogues too large for the exact search)
+
+
+def approx_cosine_top_n(vectors: DataFrame, catalogue: DataFrame, id_col: str, feature: str, n: int = 10,
+                        features_per_item: int = 8, postings_per_feature: int = 200) -> DataFrame:
+    """Approximate top-n by cosine with work linear in the catalogue.
+
+    Candidates of a seed are the items with the highest weight on one of the
+    seed's ``features_per_item`` heaviest features (at most
+    ``postings_per_feature`` items per feature), plus the ``n + 1`` smallest ids
+    so that every seed gets ``n`` items.  Every candidate is scored with its
+    exact cosine, so reported similarities are exact; only items outside the
+    candidate set can be missed.
+    """
+    items = catalogue.select(id_col).distinct()
+    unit = unit_rows(vectors.join(items, id_col, "left_semi").filter(F.col("weight") != 0), id_col)
+    unit = unit.checkpoint()
+    heavy = top_per_group(unit, [id_col], [F.col("weight").desc(), F.col(feature).asc()], features_per_item, "_r")
+    postings = top_per_group(unit, [feature], [F.col("weight").desc(), F.col(id_col).asc()], postings_per_feature, "_r")
+    pairs = heavy.select(F.col(id_col).alias("seed_id"), feature).join(
+        postings.select(feature, F.col(id_col).alias("cand")), feature).select("seed_id", "cand")
+    smallest = items.orderBy(id_col).limit(n + 1).agg(F.collect_list(id_col)).scalar()
+    fill = items.select(F.col(id_col).alias("seed_id"), F.explode(smallest).alias("cand"))
+    pairs = pairs.unionByName(fill).filter(F.col("seed_id") != F.col("cand")).distinct()
+    maps = unit.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct(feature, "weight"))).alias("_m"))
+    a = maps.select(F.col(id_col).alias("seed_id"), F.col("_m").alias("_a"))
+    b = maps.select(F.col(id_col).alias("cand"), F.col("_m").alias("_b"))
+    scored = pairs.join(a, "seed_id", "left").join(b, "cand", "left").select(
+        "seed_id", "cand",
+        F.when(F.col("_a").isNull() | F.col("_b").isNull(), F.lit(0.0)).otherwise(
+            F.aggregate(F.map_keys("_a"), F.lit(0.0),
+                        lambda acc, k: acc + F.col("_a")[k] * F.coalesce(F.col("_b")[k], F.lit(0.0)))).alias("similarity"))
+    order = [F.round("similarity", SCORE_PLACES).desc(), F.col("cand").asc()]
+    ranked = top_per_group(scored, ["seed_id"], order, n, "rank")
+    return ranked.select("seed_id", F.col("rank").cast("int"), F.col("cand").alias(id_col), "similarity")

@@ -245,3 +245,14 @@ def halfplane_class_sizes(spark: SparkSession, folder: str) -> DataFrame:
     counts = pts.groupBy("side").agg(F.count(F.lit(1)).alias("n"))
     sides = pts.agg(F.count(F.lit(1))).select(F.explode(F.array(F.lit(0), F.lit(1))).alias("side"))
     return sides.join(counts, "side", "left").select(F.col("side").cast("int"), F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def labelled_points_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write '(x,y), label' lines (x with 2 decimals, y with 1) over earlier output and read them back."""
+    from kvarn.sources.sinks import fixed_decimals, write_lines
+
+    pts = halfplane_label(spark, folder).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    lines = pts.select(F.concat(
+        F.lit("("), fixed_decimals(F.col("x"), 2), F.lit(","), fixed_decimals(F.col("y"), 1), F.lit("), "),
+        F.col("side").cast("string")).alias("value"))
+    return write_lines(lines, work_path(spark, "sinks", os.path.basename(folder.rstrip("/")), "labelled_points"))

@@ -400,7 +400,7 @@ def bookstore_load_validate(spark: SparkSession, folder: str) -> DataFrame:
         out = tagged.withColumn("_valid", F.size("_rules") == 0)
         path = f"{base}/{rules.name}"
         out.write.mode("overwrite").partitionBy("_valid").parquet(path)
-        quarantine = spark.read.parquet(path).filter(~F.col("_valid"))
+        quarantine = spark.read.parquet(path).filter(~F.col("_valid").cast("boolean"))
         reports.append(C.violations(quarantine, rules))
     result = reports[0]
     for r in reports[1:]:

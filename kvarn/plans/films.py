@@ -238,3 +238,10 @@ def movie_feature_build(spark: SparkSession, folder: str) -> DataFrame:
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def similar_by_tags_approx(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """Opt-in approximate tag similarity: candidates from each film's heaviest terms, exact scores."""
+    t = Tables(spark, folder)
+    top = R.approx_cosine_top_n(tag_vectors(t.movies, t.movie_tags), t.movies, "movie_id", "term", n)
+    return top.select("seed_id", "rank", "movie_id", "similarity")

@@ -27,7 +27,7 @@ def fixed_decimals(col: Column, places: int) -> Column:
     Going through the shortest round-trip text (what ``str(x)`` prints) instead of
     the binary value makes 0.25 give 0.3 at one place.  Zero prints without sign.
     """
-    shortest = F.try_cast(col.cast("string"), "decimal(38,18)")
+    shortest = col.cast("string").try_cast("decimal(38,18)")
     # decimal rounding is half-up (away from zero) and a decimal zero has no sign
     return F.round(shortest, places).cast(f"decimal(38,{places})").cast("string")
 
