@@ -141,7 +141,8 @@ def _fold_transfers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield emit()
     if isbn is not None:
         flush_stock()
-    yield emit()
+    if out_kind:
+        yield emit()
 
 
 @dataclass

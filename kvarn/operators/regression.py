@@ -55,8 +55,16 @@ class Design:
             cols += [(F.col(c) == F.lit(lv)).cast("double") for lv in levels]
         return cols
 
+    def check_levels(self, df: DataFrame) -> None:
+        """Raise when ``df`` holds a level unseen at fitting time (one small distinct aggregate)."""
+        for c, levels in self.all_levels.items():
+            unseen = df.select(c).filter(F.col(c).isNotNull() & ~F.col(c).isin(levels)).distinct().limit(5).collect()
+            if unseen:
+                raise ValueError(f"unseen level of {c}: {', '.join(repr(r[0]) for r in unseen)}")
+
     def guarded(self, df: DataFrame) -> DataFrame:
         """Fail the job when a row carries a level unseen at fitting time."""
+        self.check_levels(df)
         for c, levels in self.all_levels.items():
             known = F.col(c).isin(levels)
             df = df.withColumn(c, F.when(known | F.col(c).isNull(), F.col(c)).otherwise(

@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+# A quoted empty field ("") is read as this marker and turned back into empty text, so that
+# empty text and null (an unquoted empty field) stay apart.
+EMPTY_MARK = "\u0001"
 
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARK,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
 }
@@ -32,7 +37,9 @@ CSV_OPTIONS = {
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parse a headed CSV folder with ``schema``; a ``_corrupt_record`` column holds failing lines."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return spark.read.options(**CSV_OPTIONS).schema(with_corrupt).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).schema(with_corrupt).csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return raw.withColumns({c: F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in texts})
 
 
 @dataclass
