@@ -119,3 +119,17 @@ j AS (SELECT e.label AS truth, c.predicted FROM c JOIN embeddings e ON e.vec_id
 SELECT truth, predicted, COUNT(*) AS n, (SELECT AVG(CASE WHEN truth = predicted THEN 1.0 ELSE 0.0 END) FROM j) AS accuracy
 FROM j GROUP BY truth, predicted
 """
+
+BOOK_PRICE_YEAR_DENSITY = """
+WITH v AS (SELECT CAST(price AS DOUBLE) AS x, CAST(pub_year AS DOUBLE) AS y FROM books
+           WHERE price IS NOT NULL AND pub_year IS NOT NULL),
+r AS (SELECT CASE WHEN MIN(x) = MAX(x) THEN MIN(x) - 0.5 ELSE MIN(x) END AS xlo,
+             CASE WHEN MIN(x) = MAX(x) THEN MAX(x) + 0.5 ELSE MAX(x) END AS xhi,
+             CASE WHEN MIN(y) = MAX(y) THEN MIN(y) - 0.5 ELSE MIN(y) END AS ylo,
+             CASE WHEN MIN(y) = MAX(y) THEN MAX(y) + 0.5 ELSE MAX(y) END AS yhi FROM v),
+b AS (SELECT (SELECT MAX(i) FROM range(1, 11) t(i) WHERE i = 1 OR x >= xlo + (i - 1) * ((xhi - xlo) / 10)) AS price_bin,
+             (SELECT MAX(i) FROM range(1, 11) t(i) WHERE i = 1 OR y >= ylo + (i - 1) * ((yhi - ylo) / 10)) AS year_bin
+      FROM v, r)
+SELECT CAST(price_bin AS INTEGER) AS price_bin, CAST(year_bin AS INTEGER) AS year_bin, COUNT(*) AS n
+FROM b GROUP BY price_bin, year_bin
+"""

@@ -180,3 +180,99 @@ DROP_LATEST_TRANSFERS = """
 SELECT * FROM transfer_requests
 WHERE request_id NOT IN (SELECT DISTINCT request_id FROM transfer_requests ORDER BY request_id DESC LIMIT 100)
 """
+
+BOOKSTORE_LOAD_VALIDATE = """
+SELECT DISTINCT tbl, rule, row_key FROM (
+SELECT 'shops' AS tbl, 'not_null:shop_name' AS rule, COALESCE(CAST(shop_id AS VARCHAR), '') AS row_key FROM shops WHERE shop_name IS NULL
+UNION ALL
+SELECT 'shops' AS tbl, 'not_null:address' AS rule, COALESCE(CAST(shop_id AS VARCHAR), '') AS row_key FROM shops WHERE address IS NULL
+UNION ALL
+SELECT 'shops' AS tbl, 'not_null:shop_id' AS rule, COALESCE(CAST(shop_id AS VARCHAR), '') AS row_key FROM shops WHERE shop_id IS NULL
+UNION ALL
+SELECT 'shops', 'length:shop_name', COALESCE(CAST(shop_id AS VARCHAR), '') FROM shops WHERE length(shop_name) > 100
+UNION ALL
+SELECT 'shops', 'length:address', COALESCE(CAST(shop_id AS VARCHAR), '') FROM shops WHERE length(address) > 100
+UNION ALL
+SELECT 'shops', 'pk:shop_id', COALESCE(CAST(shop_id AS VARCHAR), '') FROM shops GROUP BY shop_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'authors' AS tbl, 'not_null:first_name' AS rule, COALESCE(CAST(author_id AS VARCHAR), '') AS row_key FROM authors WHERE first_name IS NULL
+UNION ALL
+SELECT 'authors' AS tbl, 'not_null:last_name' AS rule, COALESCE(CAST(author_id AS VARCHAR), '') AS row_key FROM authors WHERE last_name IS NULL
+UNION ALL
+SELECT 'authors' AS tbl, 'not_null:author_id' AS rule, COALESCE(CAST(author_id AS VARCHAR), '') AS row_key FROM authors WHERE author_id IS NULL
+UNION ALL
+SELECT 'authors', 'length:first_name', COALESCE(CAST(author_id AS VARCHAR), '') FROM authors WHERE length(first_name) > 50
+UNION ALL
+SELECT 'authors', 'length:last_name', COALESCE(CAST(author_id AS VARCHAR), '') FROM authors WHERE length(last_name) > 50
+UNION ALL
+SELECT 'authors', 'pk:author_id', COALESCE(CAST(author_id AS VARCHAR), '') FROM authors GROUP BY author_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'books' AS tbl, 'not_null:title' AS rule, COALESCE(CAST(isbn AS VARCHAR), '') AS row_key FROM books WHERE title IS NULL
+UNION ALL
+SELECT 'books' AS tbl, 'not_null:isbn' AS rule, COALESCE(CAST(isbn AS VARCHAR), '') AS row_key FROM books WHERE isbn IS NULL
+UNION ALL
+SELECT 'books', 'length:isbn', COALESCE(CAST(isbn AS VARCHAR), '') FROM books WHERE length(isbn) <> 13
+UNION ALL
+SELECT 'books', 'length:title', COALESCE(CAST(isbn AS VARCHAR), '') FROM books WHERE length(title) > 100
+UNION ALL
+SELECT 'books', 'length:language', COALESCE(CAST(isbn AS VARCHAR), '') FROM books WHERE length(language) > 50
+UNION ALL
+SELECT 'books', 'check:price', COALESCE(CAST(isbn AS VARCHAR), '') FROM books WHERE price < 0
+UNION ALL
+SELECT 'books', 'pk:isbn', COALESCE(CAST(isbn AS VARCHAR), '') FROM books GROUP BY isbn HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'book_authors' AS tbl, 'not_null:isbn' AS rule, COALESCE(CAST(isbn AS VARCHAR), '') || '|' || COALESCE(CAST(author_id AS VARCHAR), '') AS row_key FROM book_authors WHERE isbn IS NULL
+UNION ALL
+SELECT 'book_authors' AS tbl, 'not_null:author_id' AS rule, COALESCE(CAST(isbn AS VARCHAR), '') || '|' || COALESCE(CAST(author_id AS VARCHAR), '') AS row_key FROM book_authors WHERE author_id IS NULL
+UNION ALL
+SELECT 'book_authors', 'pk:isbn,author_id', COALESCE(CAST(isbn AS VARCHAR), '') || '|' || COALESCE(CAST(author_id AS VARCHAR), '') FROM book_authors GROUP BY isbn, author_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'book_authors', 'fk:isbn', COALESCE(CAST(isbn AS VARCHAR), '') || '|' || COALESCE(CAST(author_id AS VARCHAR), '') FROM book_authors WHERE isbn IS NOT NULL AND isbn NOT IN (SELECT isbn FROM books WHERE isbn IS NOT NULL)
+UNION ALL
+SELECT 'book_authors', 'fk:author_id', COALESCE(CAST(isbn AS VARCHAR), '') || '|' || COALESCE(CAST(author_id AS VARCHAR), '') FROM book_authors WHERE author_id IS NOT NULL AND author_id NOT IN (SELECT author_id FROM authors WHERE author_id IS NOT NULL)
+UNION ALL
+SELECT 'stock_levels' AS tbl, 'not_null:quantity' AS rule, COALESCE(CAST(shop_id AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') AS row_key FROM stock_levels WHERE quantity IS NULL
+UNION ALL
+SELECT 'stock_levels' AS tbl, 'not_null:shop_id' AS rule, COALESCE(CAST(shop_id AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') AS row_key FROM stock_levels WHERE shop_id IS NULL
+UNION ALL
+SELECT 'stock_levels' AS tbl, 'not_null:isbn' AS rule, COALESCE(CAST(shop_id AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') AS row_key FROM stock_levels WHERE isbn IS NULL
+UNION ALL
+SELECT 'stock_levels', 'check:quantity', COALESCE(CAST(shop_id AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') FROM stock_levels WHERE quantity < 0
+UNION ALL
+SELECT 'stock_levels', 'pk:shop_id,isbn', COALESCE(CAST(shop_id AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') FROM stock_levels GROUP BY shop_id, isbn HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'stock_levels', 'fk:isbn', COALESCE(CAST(shop_id AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') FROM stock_levels WHERE isbn IS NOT NULL AND isbn NOT IN (SELECT isbn FROM books WHERE isbn IS NOT NULL)
+UNION ALL
+SELECT 'stock_levels', 'fk:shop_id', COALESCE(CAST(shop_id AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') FROM stock_levels WHERE shop_id IS NOT NULL AND shop_id NOT IN (SELECT shop_id FROM shops WHERE shop_id IS NOT NULL)
+UNION ALL
+SELECT 'members' AS tbl, 'not_null:member_id' AS rule, COALESCE(CAST(member_id AS VARCHAR), '') AS row_key FROM members WHERE member_id IS NULL
+UNION ALL
+SELECT 'members', 'pk:member_id', COALESCE(CAST(member_id AS VARCHAR), '') FROM members GROUP BY member_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'book_orders' AS tbl, 'not_null:order_date' AS rule, COALESCE(CAST(order_no AS VARCHAR), '') AS row_key FROM book_orders WHERE order_date IS NULL
+UNION ALL
+SELECT 'book_orders' AS tbl, 'not_null:order_no' AS rule, COALESCE(CAST(order_no AS VARCHAR), '') AS row_key FROM book_orders WHERE order_no IS NULL
+UNION ALL
+SELECT 'book_orders', 'pk:order_no', COALESCE(CAST(order_no AS VARCHAR), '') FROM book_orders GROUP BY order_no HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'book_orders', 'fk:shop_id', COALESCE(CAST(order_no AS VARCHAR), '') FROM book_orders WHERE shop_id IS NOT NULL AND shop_id NOT IN (SELECT shop_id FROM shops WHERE shop_id IS NOT NULL)
+UNION ALL
+SELECT 'book_orders', 'fk:member_id', COALESCE(CAST(order_no AS VARCHAR), '') FROM book_orders WHERE member_id IS NOT NULL AND member_id NOT IN (SELECT member_id FROM members WHERE member_id IS NOT NULL)
+UNION ALL
+SELECT 'order_rows' AS tbl, 'not_null:quantity' AS rule, COALESCE(CAST(order_no AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') AS row_key FROM order_rows WHERE quantity IS NULL
+UNION ALL
+SELECT 'order_rows' AS tbl, 'not_null:order_no' AS rule, COALESCE(CAST(order_no AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') AS row_key FROM order_rows WHERE order_no IS NULL
+UNION ALL
+SELECT 'order_rows' AS tbl, 'not_null:isbn' AS rule, COALESCE(CAST(order_no AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') AS row_key FROM order_rows WHERE isbn IS NULL
+UNION ALL
+SELECT 'order_rows', 'check:quantity', COALESCE(CAST(order_no AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') FROM order_rows WHERE quantity < 0
+UNION ALL
+SELECT 'order_rows', 'check:price', COALESCE(CAST(order_no AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') FROM order_rows WHERE price < 0
+UNION ALL
+SELECT 'order_rows', 'pk:order_no,isbn', COALESCE(CAST(order_no AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') FROM order_rows GROUP BY order_no, isbn HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'order_rows', 'fk:isbn', COALESCE(CAST(order_no AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') FROM order_rows WHERE isbn IS NOT NULL AND isbn NOT IN (SELECT isbn FROM books WHERE isbn IS NOT NULL)
+UNION ALL
+SELECT 'order_rows', 'fk:order_no', COALESCE(CAST(order_no AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') FROM order_rows WHERE order_no IS NOT NULL AND order_no NOT IN (SELECT order_no FROM book_orders WHERE order_no IS NOT NULL)
+)
+"""

@@ -30,6 +30,7 @@ CASES = {
     "stock_after_sales": bookstore_sql.STOCK_AFTER_SALES,
     "orders_2026_snapshot": bookstore_sql.ORDERS_2026_SNAPSHOT,
     "drop_latest_transfers": bookstore_sql.DROP_LATEST_TRANSFERS,
+    "bookstore_load_validate": bookstore_sql.BOOKSTORE_LOAD_VALIDATE,
 }
 
 
@@ -38,7 +39,7 @@ def test_matches_sql(spark, sf, name):
     assert_same(getattr(bookstore, name)(spark, sf), CASES[name], sf)
 
 
-@pytest.mark.parametrize("name", ["store_sales_report", "author_inventory_report", "stock_after_sales"])
+@pytest.mark.parametrize("name", ["store_sales_report", "author_inventory_report", "stock_after_sales", "bookstore_load_validate"])
 def test_matches_sql_on_odd_rows(spark, name):
     from tests.conftest import data_dir
 
