@@ -41,6 +41,28 @@ def rank_within(df: DataFrame, partition: Sequence[ColumnLike], order: Sequence[
     return df.withColumn(name, F.row_number().over(w))
 
 
+def number_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """1-based row numbers per group that stay balanced when one group holds a large share of rows.
+
+    Rows get a global position in (group, order) order from range partitioning,
+    which splits a hot group over many tasks; a row's number is its position
+    minus the first position of its group (a per-group minimum, aggregated
+    map-side).  ``order`` must end in a unique key.
+    """
+    keys = [F.col(c).asc() for c in partition]
+    placed = with_position(df, [*keys, *order], name="_gpos")
+    starts = placed.groupBy(*partition).agg(F.min("_gpos").alias("_gstart"))
+    joined = placed.join(starts, [placed[c].eqNullSafe(starts[c]) for c in partition])
+    for c in partition:
+        joined = joined.drop(starts[c])
+    return joined.withColumn(name, (F.col("_gpos") - F.col("_gstart") + 1).cast("int")).drop("_gpos", "_gstart")
+
+
+def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Pick and rename columns; names may hold dots, spaces or non-ASCII letters."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
 def top_per_group(df: DataFrame, partition: Sequence[ColumnLike], order: Sequence[Column], n: int,
                   name: str = "rank") -> DataFrame:
     """The first ``n`` rows of each partition in ``order``; planned with a partial WindowGroupLimit."""

@@ -25,6 +25,7 @@ from kvarn.operators.relational import (
     extremes,
     fill_defaults,
     frequent_groups,
+    project,
     share_of_total,
     top_k,
     with_position,
@@ -328,7 +329,9 @@ def orders_2026_snapshot(spark: SparkSession, folder: str, table: str = "orders_
     orders = Tables(spark, folder).book_orders
     picked = orders.filter(
         (F.col("order_date") >= F.lit(dt.date(2026, 1, 1))) & (F.col("order_date") < F.lit(dt.date(2027, 1, 1)))
-    ).select("order_no", "member_id", "shop_id", "order_date")
+    )
+    picked = project(picked, {"order_no": "order_no", "member_id": "member_id", "shop_id": "shop_id",
+                              "order_date": "order_date"})
     return materialize(picked, work_path(spark, "tables", _snapshot_name(folder), table))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kvarn.functions.text import before_first, contains_ignore_case, normalize_text, starts_with
 from kvarn.operators import recommend as R
+from kvarn.operators.maintenance import update_where
 from kvarn.operators.relational import first_per_key
 from kvarn.operators.stats import exact_quantiles
 from kvarn.session import work_path
@@ -81,7 +82,7 @@ def clean_tags(spark: SparkSession, folder: str) -> DataFrame:
 def strip_title_year(spark: SparkSession, folder: str) -> DataFrame:
     """Titles cut before their first '(' (the space before it stays), written as a new snapshot."""
     movies = Tables(spark, folder).movies
-    updated = movies.select("movie_id", before_first(F.col("title"), "(").alias("title"), "genres")
+    updated = update_where(movies, {"title": before_first(F.col("title"), "(")}, F.col("title").contains("("))
     return materialize(updated, work_path(spark, "tables", _snapshot(folder), "movies_stripped"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kvarn.functions.identity import birth_year, gender_class, number_digits, years_between
 from kvarn.functions.text import full_name
 from kvarn.operators.maintenance import delete_where
-from kvarn.operators.relational import concat_distinct_in_order, rank_within, with_position
+from kvarn.operators.relational import concat_distinct_in_order, number_within, with_position
 from kvarn.session import work_path
 from kvarn.sources.sinks import materialize
 from kvarn.sources.tables import Tables
@@ -38,7 +38,7 @@ def unique_usernames(df: DataFrame, col: str = "username", order: str = "member_
     ``collision`` flags rows whose new name still equals another row's new name
     (a suffix can hit an existing name: 'ann', 'ann', 'ann2').
     """
-    numbered = rank_within(df, [col], [F.col(order).asc()], "_n")
+    numbered = number_within(df, [col], [F.col(order).asc()], "_n")
     renamed = numbered.withColumn(
         new_col, F.when(F.col("_n") == 1, F.col(col)).otherwise(F.concat(F.col(col), F.col("_n").cast("string")))
     ).drop("_n")
@@ -129,7 +129,7 @@ def member_cleanup(spark: SparkSession, folder: str) -> DataFrame:
         "gender": gender_class(F.col("personal_no")),
         "_year": birth_year(F.col("personal_no"), AS_OF),
     })
-    numbered = rank_within(enriched, ["username"], [F.col("member_id").asc()], "_n").withColumn(
+    numbered = number_within(enriched, ["username"], [F.col("member_id").asc()], "_n").withColumn(
         "username", F.when(F.col("_n") == 1, F.col("username")).otherwise(F.concat("username", F.col("_n").cast("string")))
     )
     kept = delete_where(numbered, _delete_rule(F.col("gender"), F.col("_year")))

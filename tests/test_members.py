@@ -32,3 +32,19 @@ def test_username_suffix_flags_collisions(spark):
 def test_delete_keeps_unknown(spark):
     df = spark.createDataFrame([(1, True), (2, False), (3, None)], "id int, p boolean")
     assert [r["id"] for r in delete_where(df, F.col("p")).orderBy("id").collect()] == [2, 3]
+
+
+def test_number_within_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from kvarn.operators.relational import number_within, project
+
+    # made-up rows: one hot group and a few small ones, with null group values
+    rows = [(i, "hot" if i % 3 else (None if i % 7 == 0 else f"g{i % 5}")) for i in range(1, 400)]
+    df = spark.createDataFrame(rows, "id long, g string")
+    got = {r["id"]: r["n"] for r in number_within(df, ["g"], [F.col("id").asc()], "n").collect()}
+    want = {r["id"]: r["n"] for r in df.withColumn(
+        "n", F.row_number().over(Window.partitionBy("g").orderBy("id"))).collect()}
+    assert got == want
+    renamed = project(spark.createDataFrame([(1, 2)], "`Grad.Rate` int, `Rum å` int"), {"Grad.Rate": "grad", "Rum å": "rum"})
+    assert renamed.columns == ["grad", "rum"]
