@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kvarn.functions.text import before_first, contains_ignore_case, normalize_text
+from kvarn.functions.text import before_first, normalize_text
 from kvarn.operators.relational import concat_distinct_in_order, top_per_group
 from kvarn.operators.stats import exact_quantiles
 
@@ -363,34 +363,45 @@ def resolve_titles(items: DataFrame, searches: DataFrame, id_col: str = "movie_i
 
 
 def approx_cosine_top_n(vectors: DataFrame, catalogue: DataFrame, id_col: str, feature: str, n: int = 10,
-                        features_per_item: int = 8, postings_per_feature: int = 200) -> DataFrame:
+                        features_per_item: int = 20, postings_per_feature: int = 300,
+                        shortlist: int | None = None) -> DataFrame:
     """Approximate top-n by cosine with work linear in the catalogue.
 
-    Candidates of a seed are the items with the highest weight on one of the
-    seed's ``features_per_item`` heaviest features (at most
-    ``postings_per_feature`` items per feature), plus the ``n + 1`` smallest ids
-    so that every seed gets ``n`` items.  Every candidate is scored with its
-    exact cosine, so reported similarities are exact; only items outside the
-    candidate set can be missed.
+    1. Every item keeps its ``features_per_item`` heaviest features, and every
+       feature keeps its ``postings_per_feature`` heaviest items.
+    2. A seed's candidates are the items posted under its heavy features, scored
+       by the partial dot product over those features (a join on feature whose
+       size is bounded by items x features_per_item x postings_per_feature);
+       the best ``shortlist`` (default 8n) per seed survive, plus the ``n + 1``
+       smallest ids so every seed gets ``n`` items.
+    3. The shortlist is rescored with the exact cosine (a join on feature over
+       full vectors), so reported similarities are exact; only items outside
+       the shortlist can be missed.
     """
+    keep = shortlist or 8 * n
     items = catalogue.select(id_col).distinct()
-    unit = unit_rows(vectors.join(items, id_col, "left_semi").filter(F.col("weight") != 0), id_col)
-    unit = unit.checkpoint()
-    heavy = top_per_group(unit, [id_col], [F.col("weight").desc(), F.col(feature).asc()], features_per_item, "_r")
-    postings = top_per_group(unit, [feature], [F.col("weight").desc(), F.col(id_col).asc()], postings_per_feature, "_r")
-    pairs = heavy.select(F.col(id_col).alias("seed_id"), feature).join(
-        postings.select(feature, F.col(id_col).alias("cand")), feature).select("seed_id", "cand")
+    unit = unit_rows(vectors.join(items, id_col, "left_semi").filter(F.col("weight") != 0), id_col).select(
+        id_col, F.col(feature).alias("f"), "weight").checkpoint()
+    heavy = top_per_group(unit, [id_col], [F.col("weight").desc(), F.col("f").asc()], features_per_item, "_r")
+    postings = top_per_group(unit, ["f"], [F.col("weight").desc(), F.col(id_col).asc()], postings_per_feature, "_r")
+    partial = (
+        heavy.select(F.col(id_col).alias("seed_id"), "f", F.col("weight").alias("wa"))
+        .join(postings.select("f", F.col(id_col).alias("cand"), F.col("weight").alias("wb")), "f")
+        .filter(F.col("seed_id") != F.col("cand"))
+        .groupBy("seed_id", "cand").agg(F.sum(F.col("wa") * F.col("wb")).alias("_approx"))
+    )
+    short = top_per_group(partial, ["seed_id"], [F.col("_approx").desc(), F.col("cand").asc()], keep, "_r").select(
+        "seed_id", "cand")
     smallest = items.orderBy(id_col).limit(n + 1).agg(F.collect_list(id_col)).scalar()
-    fill = items.select(F.col(id_col).alias("seed_id"), F.explode(smallest).alias("cand"))
-    pairs = pairs.unionByName(fill).filter(F.col("seed_id") != F.col("cand")).distinct()
-    maps = unit.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct(feature, "weight"))).alias("_m"))
-    a = maps.select(F.col(id_col).alias("seed_id"), F.col("_m").alias("_a"))
-    b = maps.select(F.col(id_col).alias("cand"), F.col("_m").alias("_b"))
-    scored = pairs.join(a, "seed_id", "left").join(b, "cand", "left").select(
-        "seed_id", "cand",
-        F.when(F.col("_a").isNull() | F.col("_b").isNull(), F.lit(0.0)).otherwise(
-            F.aggregate(F.map_keys("_a"), F.lit(0.0),
-                        lambda acc, k: acc + F.col("_a")[k] * F.coalesce(F.col("_b")[k], F.lit(0.0)))).alias("similarity"))
+    fill = items.select(F.col(id_col).alias("seed_id"), F.explode(smallest).alias("cand")).filter(
+        F.col("seed_id") != F.col("cand"))
+    pairs = short.unionByName(fill).distinct()
+    a = unit.select(F.col(id_col).alias("seed_id"), "f", F.col("weight").alias("wa"))
+    b = unit.select(F.col(id_col).alias("cand"), "f", F.col("weight").alias("wb"))
+    exact = (pairs.join(a, "seed_id").join(b, ["cand", "f"])
+             .groupBy("seed_id", "cand").agg(F.sum(F.col("wa") * F.col("wb")).alias("similarity")))
+    scored = pairs.join(exact, ["seed_id", "cand"], "left").withColumn(
+        "similarity", F.coalesce("similarity", F.lit(0.0)))
     order = [F.round("similarity", SCORE_PLACES).desc(), F.col("cand").asc()]
     ranked = top_per_group(scored, ["seed_id"], order, n, "rank")
     return ranked.select("seed_id", F.col("rank").cast("int"), F.col("cand").alias(id_col), "similarity")

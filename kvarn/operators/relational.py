@@ -95,6 +95,38 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return out.withColumn(name, F.col("_off") + F.col("_idx") + F.lit(start)).drop("_mid", "_part", "_idx", "_off")
 
 
+def running_total(df: DataFrame, order: str, weight: str, name: str = "cum", partitions: int | None = None) -> DataFrame:
+    """Cumulative sum of ``weight`` in ``order`` (inclusive), computed without a single-partition window.
+
+    Rows are range-partitioned and sorted; each task sums its own rows in order
+    (Arrow batches, carrying the total across batches); per-partition totals
+    (one small row each) become offsets that are broadcast back.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, order).sortWithinPartitions(order).withColumn("_part", F.spark_partition_id())
+    schema = T.StructType(list(ranged.schema.fields) + [T.StructField("_local", T.LongType())])
+
+    def local_sums(batches):
+        carry = 0
+        for batch in batches:
+            sums = batch[weight].astype("int64").cumsum() + carry
+            if len(sums):
+                carry = int(sums.iloc[-1])
+            yield batch.assign(_local=pd.Series(sums.to_numpy(), index=batch.index))
+
+    local = ranged.mapInPandas(local_sums, schema)
+    totals = local.groupBy("_part").agg(F.max("_local").alias("_tot"))
+    offsets = totals.withColumn(
+        "_off", F.coalesce(F.sum("_tot").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("_part", "_off")
+    # at most one row per partition: a bounded broadcast
+    out = local.join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, F.col("_local") + F.col("_off")).drop("_part", "_local", "_off")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order`` with 1-based positions (TakeOrderedAndProject)."""
     head = df.orderBy(*order).limit(k)

@@ -29,11 +29,18 @@ def exact_quantiles(df: DataFrame, key: str | Sequence[str] | None, value: str,
     keys = [] if key is None else ([key] if isinstance(key, str) else list(key))
     names = list(names) if names else [f"q{i}" for i in range(len(levels))]
     counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(value)
-    counts = counts.withColumns({
-        "_cum": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "_n": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    })
+    if keys:
+        w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(value)
+        counts = counts.withColumns({
+            "_cum": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_n": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        })
+    else:
+        # one global group: a distributed running total instead of a single-partition window
+        from kvarn.operators.relational import running_total
+
+        total = counts.agg(F.sum("_c")).scalar()
+        counts = running_total(counts, value, "_c", "_cum").withColumn("_n", total)
     aggs = [F.first("_n").alias("n")]
     for q, name in zip(levels, names):
         h = F.lit(float(q)) * (F.col("_n") - 1)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from kvarn.functions.text import before_first, contains_ignore_case, normalize_text, starts_with
 from kvarn.operators import recommend as R
 from kvarn.operators.maintenance import update_where
-from kvarn.operators.relational import first_per_key
 from kvarn.operators.stats import exact_quantiles
 from kvarn.session import work_path
 from kvarn.sources.sinks import materialize
