@@ -3,13 +3,13 @@
 Data passes run on Spark; only p x p algebra and distribution tails run on the
 driver, so only O(p^2) numbers ever leave the executors:
 
-1. the categorical levels (one small distinct aggregate, capped),
-2. means of the numeric terms and the target (one aggregate),
-3. the cross-product matrix of the centred design and target (one aggregate),
-4. the residual sum of squares for the solved coefficients (one aggregate).
+one aggregate grouped by the categorical levels yields, per level
+combination, the count and the means and population (co)variances of the
+numeric terms and the target.  The centred cross-product matrix, X'y, the
+total and the residual sums of squares are all assembled from those moments.
 
-Centring the numeric terms keeps the cross products well conditioned; the
-intercept is mapped back afterwards.  A singular design is solved with the
+Centring keeps the cross products well conditioned; the intercept is mapped
+back afterwards.  A singular design is solved with the
 pseudo-inverse of the uncentred cross-product matrix, which gives the
 minimum-norm coefficients.
 """
@@ -201,59 +201,87 @@ class OlsModel:
 
 
 def fit(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], target: str,
-        intercept: bool = True) -> OlsModel:
-    """Least squares of ``target`` on the encoded design of the complete rows of ``df``."""
+        intercept: bool = True, max_groups: int = MAX_LEVELS) -> OlsModel:
+    """Least squares of ``target`` on the encoded design of the complete rows of ``df``.
+
+    One aggregate pass groups the rows by their categorical levels and keeps,
+    per group, the count, the means of the numeric terms and the target, and
+    their population (co)variances (Spark's numerically stable merges).  Every
+    cross product of the design, the total and the residual sums of squares
+    follow exactly from these per-group moments, so the rows are read once and
+    only O(groups x p^2) numbers reach the driver.
+    """
     used = complete_cases(df, [*numeric, *categorical, target])
-    design = make_design(used, numeric, categorical, intercept)
+    k = len(numeric)
+    xs = [F.col(c).cast("double") for c in numeric]
+    y = F.col(target).cast("double")
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"), F.var_pop(y).alias("vy")]
+    aggs += [F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)]
+    aggs += [F.covar_pop(xs[i], xs[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
+    aggs += [F.covar_pop(xs[i], y).alias(f"cy{i}") for i in range(k)]
+    rows = used.groupBy(*categorical).agg(*aggs).limit(max_groups + 1).collect()
+    if len(rows) > max_groups:
+        raise ValueError(f"more than {max_groups} level combinations of {list(categorical)}")
+
+    def utf8(v: str) -> bytes:
+        return v.encode("utf-8")
+
+    seen = {c: sorted({r[c] for r in rows}, key=utf8) for c in categorical}
+    cats = {c: (lv[1:] if intercept else lv) for c, lv in seen.items()}
+    design = Design(list(numeric), cats, seen, intercept)
     terms = design.terms
-    cols = design.columns()
     p = len(terms)
-    y = F.col(target).cast("double")
-
-    first = used.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.var_pop(y).alias("var_y"),
-        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
-        F.avg(y).alias("my"),
-    ).first()
-    n = int(first["n"])
-    means = np.array([first[f"m{i}"] or 0.0 for i in range(p)], dtype=float)
-    sst = float((first["var_y"] or 0.0) * n)
-
-    # Centre every term but the intercept (and the target) when there is an intercept:
-    # X = Xc B with B = I + e0 shift', so the centred solution c maps back as b = B^-1 c.
+    num_at = (1 if intercept else 0)
+    n = int(sum(r["n"] for r in rows))
+
+    # per group: term means (intercept 1, numeric means, dummies 0/1) and within-group moments
+    groups = []
+    for r in rows:
+        mu = [1.0] if intercept else []
+        mu += [float(r[f"m{i}"]) for i in range(k)]
+        for c, levels in cats.items():
+            mu += [1.0 if r[c] == lv else 0.0 for lv in levels]
+        cov = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                cov[i, j] = cov[j, i] = float(r[f"c{i}_{j}"] or 0.0)
+        cy = np.array([float(r[f"cy{i}"] or 0.0) for i in range(k)])
+        groups.append((int(r["n"]), np.array(mu), cov, cy, float(r["my"]), float(r["vy"] or 0.0)))
+
+    if n:
+        means = sum(g[0] * g[1] for g in groups) / n
+        my = sum(g[0] * g[4] for g in groups) / n
+    else:
+        means, my = np.zeros(p), 0.0
     shift = means.copy() if intercept else np.zeros(p)
     if intercept:
         shift[0] = 0.0
-    my = float(first["my"] or 0.0) if intercept else 0.0
-    centred = [c - F.lit(float(v)) for c, v in zip(cols, shift)]
-    yc = y - F.lit(my)
-    prods = []
-    for i in range(p):
-        for j in range(i, p):
-            prods.append(F.sum(centred[i] * centred[j]).alias(f"g{i}_{j}"))
-        prods.append(F.sum(centred[i] * yc).alias(f"gy{i}"))
-    row = used.agg(*prods).first() if n and p else None
+    yshift = my if intercept else 0.0
     gc = np.zeros((p, p))
     gy = np.zeros(p)
-    for i in range(p):
-        for j in range(i, p):
-            gc[i, j] = gc[j, i] = float(row[f"g{i}_{j}"] or 0.0) if row else 0.0
-        gy[i] = float(row[f"gy{i}"] or 0.0) if row else 0.0
+    yy = 0.0
+    block = slice(num_at, num_at + k)
+    for ng, mu, cov, cy, mgy, vgy in groups:
+        d = mu - shift
+        gc += ng * np.outer(d, d)
+        gc[block, block] += ng * cov
+        gy += ng * d * (mgy - yshift)
+        gy[block] += ng * cy
+        yy += ng * (vgy + (mgy - my) ** 2)
+    sst = float(yy)
 
     b_mat = np.eye(p)
     if intercept and p:
         b_mat[0, :] += shift
-    b_inv = np.linalg.inv(b_mat)
-    # X'y of the centred terms: Xc'y = Xc'yc + my Xc'1, and Xc'1 is the intercept column of Gc
-    rhs = gy + (gc[:, 0] * my if intercept and p else 0.0)
+    b_inv = np.linalg.inv(b_mat) if p else b_mat
+    # X'y of the centred terms: Xc'y = Xc'(y - yshift) + yshift Xc'1, and Xc'1 is the intercept column
+    rhs = gy + (gc[:, 0] * yshift if intercept and p else 0.0)
 
     scale = np.sqrt(np.clip(np.diag(gc), 1e-300, None))
     scaled = gc / np.outer(scale, scale)
     sv = np.linalg.svd(scaled, compute_uv=False) if p else np.array([])
     tol = (sv.max() if sv.size else 0.0) * max(p, 1) * np.finfo(float).eps * 1e3
     rank = int((sv > tol).sum())
-
     if rank == p and p:
         c = np.linalg.solve(scaled, rhs / scale) / scale
         coef = b_inv @ c
@@ -265,12 +293,17 @@ def fit(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], targe
         pinv = np.linalg.pinv(g) if p else np.zeros((0, 0))
         coef = pinv @ (b_mat.T @ rhs) if p else np.zeros(0)
 
-    model = OlsModel(terms=terms, coef=[float(b) for b in coef], xtx_pinv=pinv.tolist(), n=n, p=p, rank=rank,
-                     sse=0.0, sst=sst, means=means.tolist(), corr_moments=gc.tolist(), design=design,
-                     target=target)
-    resid = F.col(target).cast("double") - model.prediction()
-    model.sse = float(used.agg(F.sum(resid * resid)).first()[0] or 0.0)
-    return model
+    # residual sum of squares from the same moments: within-group variance plus squared group mean
+    sse = 0.0
+    b_num = coef[block]
+    for ng, mu, cov, cy, mgy, vgy in groups:
+        mean_r = mgy - float(coef @ mu)
+        var_r = vgy - 2.0 * float(b_num @ cy) + float(b_num @ cov @ b_num)
+        sse += ng * (max(var_r, 0.0) + mean_r * mean_r)
+
+    return OlsModel(terms=terms, coef=[float(b) for b in coef], xtx_pinv=pinv.tolist(), n=n, p=p, rank=rank,
+                    sse=float(sse), sst=sst, means=means.tolist(), corr_moments=gc.tolist(), design=design,
+                    target=target)
 
 
 def design_long(df: DataFrame, design: Design, id_col: str) -> DataFrame:

@@ -86,3 +86,23 @@ def test_pearson_pairs(spark):
     assert rows[("x", "y")][2] == pytest.approx(0.124027, abs=1e-6)
     assert rows[("x", "c")][0] == 4 and rows[("x", "c")][1] is None
     assert rows[("x", "x")][1] == 1.0 and rows[("x", "x")][2] is None
+
+
+def test_design_correlations_match_numpy(spark, sf):
+    from kvarn.plans import analysis
+
+    rows = analysis.pearson_design(spark, sf).collect()
+    books = Tables(spark, sf).books.toPandas().dropna(subset=["price", "pub_year", "language"])
+    levels = sorted(books["language"].unique())
+    cols = {"pub_year": books["pub_year"].astype(float).to_numpy()}
+    for lv in levels[1:]:
+        cols[f"language={lv}"] = (books["language"] == lv).astype(float).to_numpy()
+    for r in rows:
+        a, b = r["term_a"], r["term_b"]
+        if a == b:
+            assert r["r"] == 1.0 and r["p_value"] is None
+        elif "Intercept" in (a, b):
+            assert r["r"] is None
+        else:
+            want = np.corrcoef(cols[a], cols[b])[0, 1]
+            assert r["r"] == pytest.approx(want, abs=1e-9)
