@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from kvarn.functions.text import before_first, normalize_text
 from kvarn.operators.relational import concat_distinct_in_order, top_per_group
 from kvarn.operators.stats import exact_quantiles
+from kvarn.session import cut_lineage
 
 # The English stop-word list of the reference's text vectoriser (318 words), in alphabetical order.
 ENGLISH_STOP_WORDS = (
@@ -163,8 +164,11 @@ def rating_stats(ratings: DataFrame, id_col: str = "movie_id", value: str = "rat
 def weighted_rating(stats: DataFrame, q: float = 0.9) -> DataFrame:
     """(v R + m C) / (v + m): m the q-quantile of counts, C the mean of item means.
 
-    Both priors are scalar subqueries over the (per item) stats table.
+    Both priors are scalar subqueries over the (per item) stats table, which is
+    checkpointed first so the priors and the result read it instead of
+    recomputing the rating aggregate three times.
     """
+    stats = cut_lineage(stats)
     m = exact_quantiles(stats.select(F.col("rating_count").cast("double").alias("_v")), None, "_v", [q]).select(
         F.col("q0").alias("_m")
     ).scalar()
@@ -183,14 +187,14 @@ def _signatures(vectors: DataFrame, id_col: str, feature: str):
     """Map each vector to a signature id (the smallest id holding that exact vector)."""
     # Floating-point sums may differ between two evaluations of the same lineage, so the
     # vectors are checkpointed once before they are grouped and joined back by value.
-    per_item = vectors.filter(F.col("weight") != 0).groupBy(id_col).agg(
+    per_item = cut_lineage(vectors.filter(F.col("weight") != 0).groupBy(id_col).agg(
         F.array_sort(F.collect_list(F.struct(F.col(feature).alias("f"), F.col("weight").cast("double").alias("w")))).alias("_vec")
-    ).checkpoint()
+    ))
     sig_of_vec = per_item.groupBy("_vec").agg(F.min(id_col).alias("sig"))
-    item_sig = per_item.join(sig_of_vec, "_vec").select(id_col, "sig").checkpoint()
-    sig_vectors = sig_of_vec.select("sig", F.explode("_vec").alias("_e")).select(
+    item_sig = cut_lineage(per_item.join(sig_of_vec, "_vec").select(id_col, "sig"))
+    sig_vectors = cut_lineage(sig_of_vec.select("sig", F.explode("_vec").alias("_e")).select(
         "sig", F.col("_e.f").alias("f"), F.col("_e.w").alias("w")
-    ).checkpoint()
+    ))
     return item_sig, sig_vectors
 
 
@@ -258,7 +262,7 @@ def cosine_top_n(vectors: DataFrame, catalogue: DataFrame, id_col: str, feature:
     item_sig, sig_vectors = _signatures(vectors.join(n_items, id_col, "left_semi"), id_col, feature)
     # smallest n + 1 ids of every signature (a per-group limit, never a whole group)
     members = top_per_group(item_sig, ["sig"], [F.col(id_col).asc()], keep, "_r").select("sig", id_col)
-    sig_keys = members.groupBy("sig").agg(F.min(id_col).alias("min_id")).checkpoint()
+    sig_keys = cut_lineage(members.groupBy("sig").agg(F.min(id_col).alias("min_id")))
 
     n_sigs = sig_keys.count()
     features = [r[0] for r in sig_vectors.select("f").distinct().collect()] if n_sigs else []
@@ -380,8 +384,8 @@ def approx_cosine_top_n(vectors: DataFrame, catalogue: DataFrame, id_col: str, f
     """
     keep = shortlist or 8 * n
     items = catalogue.select(id_col).distinct()
-    unit = unit_rows(vectors.join(items, id_col, "left_semi").filter(F.col("weight") != 0), id_col).select(
-        id_col, F.col(feature).alias("f"), "weight").checkpoint()
+    unit = cut_lineage(unit_rows(vectors.join(items, id_col, "left_semi").filter(F.col("weight") != 0), id_col).select(
+        id_col, F.col(feature).alias("f"), "weight"))
     heavy = top_per_group(unit, [id_col], [F.col("weight").desc(), F.col("f").asc()], features_per_item, "_r")
     postings = top_per_group(unit, ["f"], [F.col("weight").desc(), F.col(id_col).asc()], postings_per_feature, "_r")
     partial = (

@@ -16,7 +16,7 @@ from kvarn.functions.text import before_first, contains_ignore_case, normalize_t
 from kvarn.operators import recommend as R
 from kvarn.operators.maintenance import update_where
 from kvarn.operators.stats import exact_quantiles
-from kvarn.session import work_path
+from kvarn.session import cut_lineage, work_path
 from kvarn.sources.sinks import materialize
 from kvarn.sources.tables import Tables
 
@@ -121,13 +121,15 @@ def tag_docs(movies: DataFrame, tags: DataFrame) -> DataFrame:
 def tag_model(movies: DataFrame, tags: DataFrame, max_features: int = 2000):
     """(term counts per film, vocabulary) of the tag documents."""
     docs = tag_docs(movies, tags)
-    counts = R.document_terms(docs, "movie_id")
+    # the term counts feed both the vocabulary and the vectors: computed once
+    counts = cut_lineage(R.document_terms(docs, "movie_id"))
     return docs, counts, R.vocabulary(counts, max_features)
 
 
 def tag_vectors(movies: DataFrame, tags: DataFrame) -> DataFrame:
-    docs, counts, vocab = tag_model(movies, tags)
-    n_docs = docs.agg(F.count(F.lit(1))).scalar()
+    _, counts, vocab = tag_model(movies, tags)
+    # one document per film, empty ones included
+    n_docs = movies.select("movie_id").distinct().agg(F.count(F.lit(1))).scalar()
     return R.tfidf(counts, vocab, n_docs, "movie_id")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -56,3 +57,17 @@ def work_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A stable path below the work root, e.g. ``work_path(spark, "stock", "snapshot")``."""
     return "/".join([work_root(spark), "kvarn", *parts])
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the checkpoint folder, computing it only once.
+
+    A reliable checkpoint re-runs its input when writing unless the input is
+    cached, so the rows are persisted for the duration of the checkpoint job;
+    afterwards the result is read from the checkpoint files alone.
+    """
+    work_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

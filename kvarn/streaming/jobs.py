@@ -18,6 +18,7 @@ from kvarn.operators.recommend import VALID_RATINGS
 from kvarn.plans.bookstore import REVENUE
 from kvarn.sources.tables import MONEY, SCHEMAS
 from kvarn.streaming.changelog import latest, read_or_none, write_batch
+from kvarn.session import cut_lineage
 
 
 def _run(query) -> None:
@@ -158,7 +159,7 @@ def transfer_stream_apply(spark: SparkSession, stock: DataFrame, shops: DataFram
             result = apply_transfers(base, new, shops)
         else:
             result = apply_transfers(stock, received.filter(F.col("_batch") <= batch_id).drop("_batch"), shops)
-        tagged = result.tagged.checkpoint()
+        tagged = cut_lineage(result.tagged)
         write_batch(tagged.filter(F.col("kind") == "status").select("request_id", "status"), batch_id, status_path)
         write_batch(tagged.filter(F.col("kind") == "stock").select("shop_id", "isbn", "quantity"), batch_id, stock_path)
 
