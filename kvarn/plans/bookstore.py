@@ -425,3 +425,52 @@ def orders_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     apply_loads(orders, F.to_date("loaded_at"), path)
     merged = resolve_latest(spark.read.parquet(path), "order_no", "loaded_at")
     return merged.select("order_no", "member_id", "shop_id", "order_date", "loaded_at")
+
+
+# ---------------------------------------------------------------------------
+# Further reports
+
+
+def author_sales_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies sold and revenue per author across all shops, ranked by revenue.
+
+    Order rows (exact repeats once, only rows of known orders) are summed per
+    book before the fan-out through the author links, so a co-written book
+    counts in full for each author.  Authors without sales rank after those
+    with sales (zeros), ties broken by author_id.
+    """
+    t = Tables(spark, folder)
+    rows = t.order_rows.select("order_no", "isbn", "quantity", "price").dropDuplicates()
+    known = rows.join(t.book_orders.select("order_no").distinct(), "order_no", "left_semi")
+    per_book = known.groupBy("isbn").agg(
+        F.sum("quantity").alias("copies"),
+        F.sum(F.col("quantity") * F.coalesce(F.col("price"), F.lit(0).cast(MONEY))).alias("revenue"))
+    links = t.book_authors.select("author_id", "isbn").dropDuplicates()
+    per_author = links.join(per_book, "isbn").groupBy("author_id").agg(
+        F.sum("copies").alias("copies"), F.sum("revenue").alias("revenue"))
+    report = t.authors.select("author_id", full_name(F.col("first_name"), F.col("last_name")).alias("name")).join(
+        per_author, "author_id", "left").select(
+        "author_id", "name", F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"),
+        F.coalesce("revenue", F.lit(0)).cast(REVENUE).alias("revenue"))
+    ranked = with_position(report, [F.col("revenue").desc(), F.col("author_id").asc()], name="position", start=1)
+    return ranked.select(F.col("position").cast("int"), "author_id", "name", "copies", "revenue")
+
+
+def shop_stock_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop: distinct titles held, copies and stock value at list price.
+
+    Stock rows count once per exact repeat, null quantity as 0; a title counts
+    when its summed quantity is above 0; value uses the book's price (0 when
+    unknown).  Shops without stock get zeros.
+    """
+    t = Tables(spark, folder)
+    stock = (t.stock_levels.dropDuplicates().groupBy("shop_id", "isbn")
+             .agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("q")))
+    priced = stock.join(t.books.select("isbn", "price"), "isbn", "left")
+    per_shop = priced.groupBy("shop_id").agg(
+        F.count_if(F.col("q") > 0).alias("titles"), F.sum("q").alias("copies"),
+        F.sum(F.col("q") * F.coalesce(F.col("price"), F.lit(0).cast(MONEY))).alias("stock_value"))
+    return t.shops.select("shop_id", "shop_name").join(per_shop, "shop_id", "left").select(
+        "shop_id", "shop_name", F.coalesce("titles", F.lit(0)).cast("bigint").alias("titles"),
+        F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"),
+        F.coalesce("stock_value", F.lit(0)).cast(REVENUE).alias("stock_value"))

@@ -276,3 +276,30 @@ UNION ALL
 SELECT 'order_rows', 'fk:order_no', COALESCE(CAST(order_no AS VARCHAR), '') || '|' || COALESCE(CAST(isbn AS VARCHAR), '') FROM order_rows WHERE order_no IS NOT NULL AND order_no NOT IN (SELECT order_no FROM book_orders WHERE order_no IS NOT NULL)
 )
 """
+
+AUTHOR_SALES_RANKING = """
+WITH r AS (SELECT DISTINCT order_no, isbn, quantity, price FROM order_rows
+           WHERE order_no IN (SELECT order_no FROM book_orders)),
+b AS (SELECT isbn, SUM(quantity) AS copies, SUM(quantity * COALESCE(price, 0)) AS revenue FROM r GROUP BY isbn),
+a AS (SELECT l.author_id, SUM(b.copies) AS copies, SUM(b.revenue) AS revenue
+      FROM (SELECT DISTINCT author_id, isbn FROM book_authors) l JOIN b USING (isbn) GROUP BY l.author_id),
+x AS (SELECT au.author_id, au.first_name || ' ' || au.last_name AS name,
+             CAST(COALESCE(a.copies, 0) AS BIGINT) AS copies,
+             CAST(COALESCE(a.revenue, 0) AS DECIMAL(31, 2)) AS revenue
+      FROM authors au LEFT JOIN a USING (author_id))
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, author_id) AS INTEGER) AS position, author_id, name, copies,
+       revenue
+FROM x
+"""
+
+SHOP_STOCK_VALUE = """
+WITH s AS (SELECT shop_id, isbn, SUM(COALESCE(quantity, 0)) AS q FROM (SELECT DISTINCT * FROM stock_levels)
+           GROUP BY shop_id, isbn),
+p AS (SELECT s.shop_id, COUNT(*) FILTER (WHERE s.q > 0) AS titles, SUM(s.q) AS copies,
+             SUM(s.q * COALESCE(b.price, 0)) AS stock_value
+      FROM s LEFT JOIN books b USING (isbn) GROUP BY s.shop_id)
+SELECT sh.shop_id, sh.shop_name, CAST(COALESCE(p.titles, 0) AS BIGINT) AS titles,
+       CAST(COALESCE(p.copies, 0) AS BIGINT) AS copies,
+       CAST(COALESCE(p.stock_value, 0) AS DECIMAL(31, 2)) AS stock_value
+FROM shops sh LEFT JOIN p USING (shop_id)
+"""

@@ -247,3 +247,17 @@ def similar_by_tags_approx(spark: SparkSession, folder: str, n: int = TOP_N) ->
     t = Tables(spark, folder)
     top = R.approx_cosine_top_n(tag_vectors(t.movies, t.movie_tags), t.movies, "movie_id", "term", n)
     return top.select("seed_id", "rank", "movie_id", "similarity")
+
+
+def monthly_rating_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per calendar month of rated_at: rows, distinct users and mean of the valid ratings.
+
+    All rows as stored count in ``ratings`` (late rows fall in the month they
+    were made); ``users`` is the exact distinct count; ``mean_rating`` averages
+    only ratings on the 0.5 .. 5 scale.
+    """
+    ratings = Tables(spark, folder).movie_ratings
+    valid = F.col("rating").isin(R.VALID_RATINGS)
+    return ratings.groupBy(F.date_trunc("month", "rated_at").cast("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"),
+        F.avg(F.when(valid, F.col("rating"))).alias("mean_rating"))

@@ -71,3 +71,9 @@ f AS (SELECT movie_id, tag, MIN((tagged_at, user_id, tag)) AS first_seen FROM c
 d AS (SELECT movie_id, string_agg(tag, ' ' ORDER BY first_seen) AS document FROM f GROUP BY movie_id)
 SELECT m.movie_id, COALESCE(d.document, '') AS document FROM movies m LEFT JOIN d USING (movie_id)
 """
+
+MONTHLY_RATING_ACTIVITY = f"""
+SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, COUNT(*) AS ratings, COUNT(DISTINCT user_id) AS users,
+       AVG(CASE WHEN rating IN {_VALID} THEN rating END) AS mean_rating
+FROM movie_ratings GROUP BY 1
+"""

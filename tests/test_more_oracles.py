@@ -2,7 +2,7 @@
 
 import pytest
 
-from kvarn.plans import analysis, analysis_sql, bookstore, films, films_sql, members, members_sql
+from kvarn.plans import analysis, analysis_sql, bookstore, bookstore_sql, films, films_sql, members, members_sql
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -49,6 +49,9 @@ CASES = {
     "knn_neighbors": (analysis.knn_neighbors, analysis_sql.KNN_NEIGHBORS),
     "knn_classify": (analysis.knn_classify, analysis_sql.KNN_CLASSIFY),
     "classifier_accuracy": (analysis.classifier_accuracy, analysis_sql.CLASSIFIER_ACCURACY),
+    "author_sales_ranking": (bookstore.author_sales_ranking, bookstore_sql.AUTHOR_SALES_RANKING),
+    "shop_stock_value": (bookstore.shop_stock_value, bookstore_sql.SHOP_STOCK_VALUE),
+    "monthly_rating_activity": (films.monthly_rating_activity, films_sql.MONTHLY_RATING_ACTIVITY),
 }
 
 
