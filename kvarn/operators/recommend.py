@@ -26,7 +26,7 @@ from kvarn.operators.relational import concat_distinct_in_order, top_per_group
 from kvarn.operators.stats import exact_quantiles
 from kvarn.session import cut_lineage
 
-# The English stop-word list of the reference's text vectoriser (318 words), in alphabetical order.
+# The 318-word English stop-word list used by common TF-IDF text vectorisers, in alphabetical order.
 ENGLISH_STOP_WORDS = (
     "a about above across after afterwards again against all almost alone along already also although "
     "always am among amongst amoungst amount an and another any anyhow anyone anything anyway anywhere "
