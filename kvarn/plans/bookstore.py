@@ -394,17 +394,23 @@ def bookstore_load_validate(spark: SparkSession, folder: str) -> DataFrame:
     rows under ``clean/<table>``, offending rows with their rule names under
     ``quarantine/<table>``.  The returned violations are read from the quarantine.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     t = Tables(spark, folder)
     raw = {r.name: getattr(t, r.name) for r in BOOKSTORE_RULES}
     base = work_path(spark, "validated", _snapshot_name(folder))
-    reports = []
-    for rules in BOOKSTORE_RULES:
+
+    def check(rules: C.TableRules) -> DataFrame:
         tagged = C.tag_violations(raw[rules.name], rules, raw)
         out = tagged.withColumn("_valid", F.size("_rules") == 0)
         path = f"{base}/{rules.name}"
         out.write.mode("overwrite").partitionBy("_valid").parquet(path)
         quarantine = spark.read.parquet(path).filter(~F.col("_valid").cast("boolean"))
-        reports.append(C.violations(quarantine, rules))
+        return C.violations(quarantine, rules)
+
+    # the tables are independent: their jobs run side by side and share the executors
+    with ThreadPoolExecutor(max_workers=len(BOOKSTORE_RULES)) as pool:
+        reports = list(pool.map(check, BOOKSTORE_RULES))
     result = reports[0]
     for r in reports[1:]:
         result = result.unionByName(r)

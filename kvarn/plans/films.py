@@ -223,15 +223,20 @@ def movie_feature_build(spark: SparkSession, folder: str) -> DataFrame:
     Writes genre_vectors, tag_vectors, hybrid_vectors and weighted_ratings below
     the work folder, replacing earlier versions, and reports their row counts.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     t = Tables(spark, folder)
     base = work_path(spark, "features", _snapshot(folder))
-    tags = tag_vectors(t.movies, t.movie_tags)
-    tag_path = f"{base}/tag_vectors"
-    tags = materialize(tags, tag_path)  # later blocks start from the stored vectors
-    genres = materialize(genre_units(t.movies), f"{base}/genre_vectors")
-    hybrid = R.blend([(tags, "tag:", 0.7), (genres, "genre:", 0.3)], "movie_id")
-    materialize(hybrid, f"{base}/hybrid_vectors")
-    materialize(R.weighted_rating(R.rating_stats(t.movie_ratings)), f"{base}/weighted_ratings")
+    # independent tables are written side by side; the blend starts from the stored vectors
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        tags_job = pool.submit(lambda: materialize(tag_vectors(t.movies, t.movie_tags), f"{base}/tag_vectors"))
+        genres_job = pool.submit(lambda: materialize(genre_units(t.movies), f"{base}/genre_vectors"))
+        rated_job = pool.submit(lambda: materialize(R.weighted_rating(R.rating_stats(t.movie_ratings)),
+                                                    f"{base}/weighted_ratings"))
+        tags, genres = tags_job.result(), genres_job.result()
+        hybrid = R.blend([(tags, "tag:", 0.7), (genres, "genre:", 0.3)], "movie_id")
+        materialize(hybrid, f"{base}/hybrid_vectors")
+        rated_job.result()
     names = ["genre_vectors", "tag_vectors", "hybrid_vectors", "weighted_ratings"]
     counts = None
     for name in names:

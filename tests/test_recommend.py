@@ -69,3 +69,15 @@ def test_unit_vectors_have_unit_norm(spark, sf):
     norms = films.hybrid_vectors(t.movies, t.movie_tags).groupBy("movie_id").agg(F.sum(F.col("weight") ** 2).alias("s"))
     vals = np.array([r["s"] for r in norms.collect()])
     assert np.allclose(vals, 1.0)
+
+
+def test_feature_build_writes_the_four_tables(spark, sf):
+    out = {r["tbl"]: r["row_count"] for r in films.movie_feature_build(spark, sf).collect()}
+    assert out == {
+        "genre_vectors": films.genre_unit_vectors(spark, sf).count(),
+        "tag_vectors": films.tag_tfidf_vectors(spark, sf).count(),
+        "hybrid_vectors": films.hybrid_feature_vectors(spark, sf).count(),
+        "weighted_ratings": films.movie_weighted_rating(spark, sf).count(),
+    }
+    again = {r["tbl"]: r["row_count"] for r in films.movie_feature_build(spark, sf).collect()}
+    assert again == out
