@@ -191,10 +191,11 @@ def _signatures(vectors: DataFrame, id_col: str, feature: str):
         F.array_sort(F.collect_list(F.struct(F.col(feature).alias("f"), F.col("weight").cast("double").alias("w")))).alias("_vec")
     ))
     sig_of_vec = per_item.groupBy("_vec").agg(F.min(id_col).alias("sig"))
-    item_sig = cut_lineage(per_item.join(sig_of_vec, "_vec").select(id_col, "sig"))
-    sig_vectors = cut_lineage(sig_of_vec.select("sig", F.explode("_vec").alias("_e")).select(
+    # everything below groups the stored vectors exactly, so it recomputes deterministically
+    item_sig = per_item.join(sig_of_vec, "_vec").select(id_col, "sig")
+    sig_vectors = sig_of_vec.select("sig", F.explode("_vec").alias("_e")).select(
         "sig", F.col("_e.f").alias("f"), F.col("_e.w").alias("w")
-    ))
+    )
     return item_sig, sig_vectors
 
 
@@ -262,7 +263,7 @@ def cosine_top_n(vectors: DataFrame, catalogue: DataFrame, id_col: str, feature:
     item_sig, sig_vectors = _signatures(vectors.join(n_items, id_col, "left_semi"), id_col, feature)
     # smallest n + 1 ids of every signature (a per-group limit, never a whole group)
     members = top_per_group(item_sig, ["sig"], [F.col(id_col).asc()], keep, "_r").select("sig", id_col)
-    sig_keys = cut_lineage(members.groupBy("sig").agg(F.min(id_col).alias("min_id")))
+    sig_keys = members.groupBy("sig").agg(F.min(id_col).alias("min_id"))
 
     n_sigs = sig_keys.count()
     features = [r[0] for r in sig_vectors.select("f").distinct().collect()] if n_sigs else []
