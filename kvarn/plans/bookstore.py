@@ -427,7 +427,7 @@ def orders_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     from kvarn.operators.maintenance import apply_loads, resolve_latest
 
     orders = Tables(spark, folder).book_orders
-    path = work_path(spark, "order_loads", _snapshot_name(folder))
+    path = work_path(spark, "order_loads", "v1", _snapshot_name(folder))
     apply_loads(orders, F.to_date("loaded_at"), path)
     merged = resolve_latest(spark.read.parquet(path), "order_no", "loaded_at")
     return merged.select("order_no", "member_id", "shop_id", "order_date", "loaded_at")

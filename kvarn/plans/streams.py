@@ -15,8 +15,12 @@ from kvarn.sources.tables import Tables, table_path
 from kvarn.streaming import jobs
 
 
+# Bump when the layout of a job's state changes, so a new version never resumes old state.
+STATE_VERSION = "v1"
+
+
 def _work(spark: SparkSession, folder: str, job: str) -> str:
-    return work_path(spark, "streams", os.path.basename(folder.rstrip("/")), job)
+    return work_path(spark, "streams", STATE_VERSION, os.path.basename(folder.rstrip("/")), job)
 
 
 def rating_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
