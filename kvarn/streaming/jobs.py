@@ -21,6 +21,24 @@ from kvarn.streaming.changelog import latest, read_or_none, write_batch
 from kvarn.session import cut_lineage
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _prefer_disk_state(spark: SparkSession) -> None:
+    """Keep de-duplication state in RocksDB (on local disk, spilling) unless the session chose a provider.
+
+    The state holds one entry per distinct row or key seen, which outgrows
+    executor memory on large inputs.
+    """
+    try:
+        chosen = spark.conf.get(_STATE_PROVIDER, None)
+    except Exception:  # an unset key without default raises on some versions
+        chosen = None
+    if not chosen:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -58,6 +76,7 @@ def rating_stats_stream(spark: SparkSession, ratings_path: str, work: str) -> Da
     State: the distinct rows seen (streaming de-duplication) and per-film sums.
     Changed films are appended per batch; the current value is the latest one.
     """
+    _prefer_disk_state(spark)
     ratings = stream_table(spark, ratings_path, "movie_ratings")
     per_film = (
         ratings.filter(F.col("rating").isin(VALID_RATINGS)).dropDuplicates()
@@ -86,6 +105,7 @@ def store_sales_stream(spark: SparkSession, shops: DataFrame, orders_path: str,
     orders are de-duplicated per (order_no, shop_id).  Either may arrive first:
     the report joins the current per-order sums to the orders seen so far.
     """
+    _prefer_disk_state(spark)
     rows = stream_table(spark, rows_path, "order_rows")
     per_order = (
         rows.dropDuplicates().groupBy("order_no").agg(
