@@ -200,37 +200,38 @@ def _signatures(vectors: DataFrame, id_col: str, feature: str):
 
 
 def _dense_candidates(sig_vectors: DataFrame, sig_keys: DataFrame, n_keep: int, features: list) -> DataFrame:
-    """Best ``n_keep`` signatures per seed signature, by one matrix product per task."""
+    """Best ``n_keep`` signatures per seed signature, by one matrix product per task.
+
+    The signature vectors travel as sparse (row, column, weight) triplets and
+    are expanded to a dense unit-row matrix inside each task.
+    """
     spark = sig_vectors.sparkSession
     index = {f: i for i, f in enumerate(features)}
     rows = sig_vectors.join(sig_keys, "sig").select("sig", "min_id", "f", "w").toPandas()
     sigs = rows[["sig", "min_id"]].drop_duplicates().sort_values("sig").reset_index(drop=True)
     pos = {s: i for i, s in enumerate(sigs["sig"].tolist())}
-    matrix = np.zeros((len(sigs), len(features)))
-    matrix[rows["sig"].map(pos).to_numpy(), rows["f"].map(index).to_numpy()] = rows["w"].to_numpy()
-    norms = np.linalg.norm(matrix, axis=1)
-    norms[norms == 0] = 1.0
-    matrix = matrix / norms[:, None]
-    shared = spark.sparkContext.broadcast((sigs["sig"].to_numpy(), sigs["min_id"].to_numpy(), matrix))
+    triplets = (rows["sig"].map(pos).to_numpy(), rows["f"].map(index).to_numpy(), rows["w"].to_numpy())
+    shared = spark.sparkContext.broadcast((sigs["sig"].to_numpy(), sigs["min_id"].to_numpy(), triplets, len(features)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sig_ids, min_ids, mat = shared.value
+        sig_ids, min_ids, (r, c, w), width = shared.value
+        mat = np.zeros((len(sig_ids), width))
+        mat[r, c] = w
+        norms = np.linalg.norm(mat, axis=1)
+        norms[norms == 0] = 1.0
+        mat /= norms[:, None]
         lookup = {s: i for i, s in enumerate(sig_ids.tolist())}
+        k = min(n_keep, len(sig_ids))
         for batch in batches:
             seeds = batch["sig"].to_numpy()
             if len(seeds) == 0:
                 continue
             scores = mat[[lookup[s] for s in seeds]] @ mat.T
             rounded = np.round(scores, SCORE_PLACES)
-            k = min(n_keep, len(sig_ids))
-            out_a, out_b, out_s = [], [], []
-            for r in range(len(seeds)):
-                order = np.lexsort((min_ids, -rounded[r]))[:k]
-                out_a.append(np.full(k, seeds[r]))
-                out_b.append(sig_ids[order])
-                out_s.append(scores[r, order])
-            yield pd.DataFrame({"sig_a": np.concatenate(out_a), "sig_b": np.concatenate(out_b),
-                                "score": np.concatenate(out_s)})
+            # per row: highest rounded score first, then the smaller first id
+            order = np.lexsort((np.broadcast_to(min_ids, rounded.shape), -rounded), axis=1)[:, :k]
+            yield pd.DataFrame({"sig_a": np.repeat(seeds, k), "sig_b": sig_ids[order].ravel(),
+                                "score": np.take_along_axis(scores, order, axis=1).ravel()})
 
     schema = T.StructType([T.StructField("sig_a", T.LongType()), T.StructField("sig_b", T.LongType()),
                            T.StructField("score", T.DoubleType())])
