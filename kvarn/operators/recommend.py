@@ -3,12 +3,11 @@
 Vectors are long tables ``(id, feature, weight)``.  The similarity search
 scores *signatures* (distinct vectors) rather than films, so films that share a
 vector are scored once, and each signature contributes only its ``n + 1``
-smallest ids as candidates.  Signature scores come from one of two exact paths:
-
-* dense: when the signature matrix fits a checked byte budget it is broadcast
-  and each task scores its share of signatures with one matrix product,
-  keeping only the best ``n + 1`` signatures per seed signature;
-* sparse: otherwise a join on feature sums partial products per signature pair.
+smallest ids as candidates.  Signature scores are exact: candidate
+signatures are broadcast in blocks whose dense matrix fits a checked
+byte budget (one block for most catalogues); each task scores its seed
+signatures against a block with one matrix product and keeps only the best
+``n + 1`` per seed, so no pair is ever emitted as a row.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kvarn.functions.text import before_first, normalize_text
-from kvarn.operators.relational import concat_distinct_in_order, top_per_group
+from kvarn.operators.relational import concat_distinct_in_order, top_per_group, with_position
 from kvarn.operators.stats import exact_quantiles
 from kvarn.session import cut_lineage
 
@@ -199,54 +198,91 @@ def _signatures(vectors: DataFrame, id_col: str, feature: str):
     return item_sig, sig_vectors
 
 
-def _dense_candidates(sig_vectors: DataFrame, sig_keys: DataFrame, n_keep: int, features: list) -> DataFrame:
-    """Best ``n_keep`` signatures per seed signature, by one matrix product per task.
+def _block_scores(seeds: DataFrame, block: pd.DataFrame, index: dict, n_keep: int) -> DataFrame:
+    """Best ``n_keep`` signatures of one candidate block for every seed signature.
 
-    The signature vectors travel as sparse (row, column, weight) triplets and
-    are expanded to a dense unit-row matrix inside each task.
+    ``seeds`` holds (sig, feats, weights) per seed signature; ``block`` the
+    candidate triplets (sig, min_id, f, w), small enough to broadcast.  Each
+    task expands its seeds and the block to dense unit rows, scores them with
+    one matrix product and keeps the best ``n_keep`` per seed.
     """
-    spark = sig_vectors.sparkSession
-    index = {f: i for i, f in enumerate(features)}
-    rows = sig_vectors.join(sig_keys, "sig").select("sig", "min_id", "f", "w").toPandas()
-    sigs = rows[["sig", "min_id"]].drop_duplicates().sort_values("sig").reset_index(drop=True)
-    pos = {s: i for i, s in enumerate(sigs["sig"].tolist())}
-    triplets = (rows["sig"].map(pos).to_numpy(), rows["f"].map(index).to_numpy(), rows["w"].to_numpy())
-    shared = spark.sparkContext.broadcast((sigs["sig"].to_numpy(), sigs["min_id"].to_numpy(), triplets, len(features)))
+    spark = seeds.sparkSession
+    cands = block[["sig", "min_id"]].drop_duplicates().sort_values("sig").reset_index(drop=True)
+    pos = {s: i for i, s in enumerate(cands["sig"].tolist())}
+    triplets = (block["sig"].map(pos).to_numpy(), block["f"].map(index).to_numpy(), block["w"].to_numpy())
+    shared = spark.sparkContext.broadcast((cands["sig"].to_numpy(), cands["min_id"].to_numpy(), triplets, index))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sig_ids, min_ids, (r, c, w), width = shared.value
-        mat = np.zeros((len(sig_ids), width))
-        mat[r, c] = w
+    def unit(mat: np.ndarray) -> np.ndarray:
         norms = np.linalg.norm(mat, axis=1)
         norms[norms == 0] = 1.0
-        mat /= norms[:, None]
-        lookup = {s: i for i, s in enumerate(sig_ids.tolist())}
+        return mat / norms[:, None]
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sig_ids, min_ids, (r, c, w), idx = shared.value
+        width = len(idx)
+        cand = np.zeros((len(sig_ids), width))
+        cand[r, c] = w
+        cand = unit(cand)
         k = min(n_keep, len(sig_ids))
+        lookup = {s: i for i, s in enumerate(sig_ids.tolist())}
         for batch in batches:
-            seeds = batch["sig"].to_numpy()
-            if len(seeds) == 0:
+            if batch.empty:
                 continue
-            scores = mat[[lookup[s] for s in seeds]] @ mat.T
+            if "feats" in batch:
+                seed = np.zeros((len(batch), width))
+                for row, (feats, weights) in enumerate(zip(batch["feats"], batch["weights"])):
+                    seed[row, [idx[f] for f in feats]] = weights
+                seed = unit(seed)
+            else:
+                # every seed is a candidate of this (only) block: reuse its broadcast row
+                seed = cand[[lookup[s] for s in batch["sig"]]]
+            scores = seed @ cand.T
             rounded = np.round(scores, SCORE_PLACES)
             # per row: highest rounded score first, then the smaller first id
             order = np.lexsort((np.broadcast_to(min_ids, rounded.shape), -rounded), axis=1)[:, :k]
-            yield pd.DataFrame({"sig_a": np.repeat(seeds, k), "sig_b": sig_ids[order].ravel(),
+            yield pd.DataFrame({"sig_a": np.repeat(batch["sig"].to_numpy(), k), "sig_b": sig_ids[order].ravel(),
                                 "score": np.take_along_axis(scores, order, axis=1).ravel()})
 
     schema = T.StructType([T.StructField("sig_a", T.LongType()), T.StructField("sig_b", T.LongType()),
                            T.StructField("score", T.DoubleType())])
-    return sig_keys.select("sig").repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInPandas(score, schema)
+    return seeds.mapInPandas(score, schema)
 
 
-def _sparse_candidates(sig_vectors: DataFrame, sig_keys: DataFrame, n_keep: int) -> DataFrame:
-    """Best ``n_keep`` signatures per seed signature from a join on shared features."""
-    unit = unit_rows(sig_vectors.withColumnRenamed("w", "weight"), "sig")
-    a = unit.select(F.col("sig").alias("sig_a"), "f", F.col("weight").alias("wa"))
-    b = unit.select(F.col("sig").alias("sig_b"), "f", F.col("weight").alias("wb"))
-    pairs = a.join(b, "f").groupBy("sig_a", "sig_b").agg(F.sum(F.col("wa") * F.col("wb")).alias("score"))
-    keyed = pairs.join(sig_keys.select(F.col("sig").alias("sig_b"), "min_id"), "sig_b")
+def _signature_candidates(sig_vectors: DataFrame, sig_keys: DataFrame, n_keep: int, features: list,
+                          budget_bytes: int) -> DataFrame:
+    """Best ``n_keep`` candidate signatures per seed signature, exact, in broadcast blocks.
+
+    Candidate signatures are split into consecutive blocks whose dense matrix
+    fits ``budget_bytes``; each block is broadcast once and every seed is
+    scored against it, keeping ``n_keep`` per seed and block, so no pair is ever
+    emitted as a row.  A per-seed window merges the block lists.
+    """
+    spark = sig_vectors.sparkSession
+    index = {f: i for i, f in enumerate(features)}
+    per_block = max(1, budget_bytes // max(1, len(features) * 8))
+    n_sigs = sig_keys.count()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = sig_vectors.join(sig_keys, "sig")
+    n_blocks = -(-n_sigs // per_block)
+    if n_blocks == 1:
+        seeds = sig_keys.select("sig").repartition(parts)
+    else:
+        # seeds carry their own sparse vectors; the candidate side comes block by block
+        seeds = cut_lineage(sig_vectors.groupBy("sig").agg(
+            F.collect_list("f").alias("feats"), F.collect_list("w").alias("weights")).repartition(parts))
+        placed = with_position(sig_keys.select("sig"), [F.col("sig").asc()], "_pos")
+        keyed = cut_lineage(keyed.join(placed.withColumn("_blk", F.floor(F.col("_pos") / per_block)), "sig"))
+    partials = None
+    for b in range(n_blocks):
+        rows = keyed if n_blocks == 1 else keyed.filter(F.col("_blk") == b)
+        block = rows.select("sig", "min_id", "f", "w").toPandas()
+        part = _block_scores(seeds, block, index, n_keep)
+        partials = part if partials is None else partials.unionByName(part)
+    if n_blocks == 1:
+        return partials
+    merged = partials.join(sig_keys.select(F.col("sig").alias("sig_b"), "min_id"), "sig_b")
     order = [F.round("score", SCORE_PLACES).desc(), F.col("min_id").asc()]
-    return top_per_group(keyed, ["sig_a"], order, n_keep, "_r").select("sig_a", "sig_b", "score")
+    return top_per_group(merged, ["sig_a"], order, n_keep, "_r").select("sig_a", "sig_b", "score")
 
 
 def cosine_top_n(vectors: DataFrame, catalogue: DataFrame, id_col: str, feature: str, n: int = 10,
@@ -266,12 +302,12 @@ def cosine_top_n(vectors: DataFrame, catalogue: DataFrame, id_col: str, feature:
     members = top_per_group(item_sig, ["sig"], [F.col(id_col).asc()], keep, "_r").select("sig", id_col)
     sig_keys = members.groupBy("sig").agg(F.min(id_col).alias("min_id"))
 
-    n_sigs = sig_keys.count()
-    features = [r[0] for r in sig_vectors.select("f").distinct().collect()] if n_sigs else []
-    if n_sigs and n_sigs * max(len(features), 1) * 8 <= dense_budget_bytes:
-        best = _dense_candidates(sig_vectors, sig_keys, keep, sorted(features))
+    # the feature vocabulary is bounded (vocabulary cap plus genres), so it is read once
+    features = sorted(r[0] for r in sig_vectors.select("f").distinct().collect())
+    if features:
+        best = _signature_candidates(sig_vectors, sig_keys, keep, features, dense_budget_bytes)
     else:
-        best = _sparse_candidates(sig_vectors, sig_keys, keep)
+        best = spark.createDataFrame([], "sig_a long, sig_b long, score double")
 
     positive = best.join(members.withColumnRenamed("sig", "sig_b"), "sig_b").select("sig_a", id_col, "score")
     # zero-similarity fill: the n + 1 smallest ids of the whole catalogue (a bounded scalar subquery)

@@ -39,7 +39,7 @@ def check(spark, vectors, movies, feature, n, budget):
         assert np.allclose(grp["similarity"], [s for _, s in want[seed]], atol=1e-9)
 
 
-@pytest.mark.parametrize("budget", [256 << 20, 0], ids=["dense", "sparse"])
+@pytest.mark.parametrize("budget", [256 << 20, 200], ids=["one_block", "many_blocks"])
 def test_genre_top_n_matches_brute_force(spark, budget):
     from tests.conftest import data_dir
 
@@ -47,7 +47,7 @@ def test_genre_top_n_matches_brute_force(spark, budget):
     check(spark, films.genre_counts(movies), movies, "genre", 10, budget)
 
 
-@pytest.mark.parametrize("budget", [256 << 20, 0], ids=["dense", "sparse"])
+@pytest.mark.parametrize("budget", [256 << 20, 200], ids=["one_block", "many_blocks"])
 def test_hybrid_top_n_matches_brute_force(spark, budget):
     from tests.conftest import data_dir
 
