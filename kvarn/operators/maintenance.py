@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kvarn.operators.relational import with_position
+from kvarn.sources.sinks import read_if_exists
 
 
 def update_where(df: DataFrame, assignments: dict[str, Column], where: Column | None = None) -> DataFrame:
@@ -214,15 +215,6 @@ def apply_transfers(stock: DataFrame, requests: DataFrame, shops: DataFrame,
 # Load-by-load upserts
 
 
-def _read_if_exists(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a table that was never written has no path yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def apply_loads(rows: DataFrame, load: Column, path: str, loads_per_commit: int = 400) -> list:
     """Append pending loads to the table at ``path``; return the loads applied by this call.
 
@@ -236,7 +228,7 @@ def apply_loads(rows: DataFrame, load: Column, path: str, loads_per_commit: int
     """
     spark = rows.sparkSession
     tagged = rows.withColumn("_load", load)
-    existing = _read_if_exists(spark, path)
+    existing = read_if_exists(spark, path)
     wanted = tagged.select("_load").distinct()
     commit = 0
     if existing is not None:

@@ -15,6 +15,17 @@ def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def read_if_exists(spark, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:  # a table that was never written has no files yet
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return None
+        raise
+
+
 def register(df: DataFrame, name: str) -> DataFrame:
     """Expose a report to SQL under ``name``."""
     df.createOrReplaceTempView(name)

@@ -23,12 +23,3 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 def latest(table: DataFrame, keys: list[str]) -> DataFrame:
     """The row of each key from its highest batch."""
     return first_per_key(table, keys, [F.col("_batch").desc()]).drop("_batch")
-
-
-def read_or_none(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise

@@ -17,7 +17,8 @@ from kvarn.operators.maintenance import apply_transfers
 from kvarn.operators.recommend import VALID_RATINGS
 from kvarn.plans.bookstore import REVENUE
 from kvarn.sources.tables import MONEY, SCHEMAS
-from kvarn.streaming.changelog import latest, read_or_none, write_batch
+from kvarn.sources.sinks import read_if_exists
+from kvarn.streaming.changelog import latest, write_batch
 from kvarn.session import cut_lineage
 
 
@@ -123,8 +124,8 @@ def store_sales_stream(spark: SparkSession, shops: DataFrame, orders_path: str,
           .trigger(availableNow=True).start())
     _run(q1)
     _run(q2)
-    sums = read_or_none(spark, f"{work}/order_sums")
-    seen = read_or_none(spark, f"{work}/orders")
+    sums = read_if_exists(spark, f"{work}/order_sums")
+    seen = read_if_exists(spark, f"{work}/orders")
     orders_now = (seen.drop("_batch").dropDuplicates() if seen is not None
                   else spark.createDataFrame([], "order_no long, shop_id int"))
     per_shop = orders_now
@@ -163,11 +164,11 @@ def transfer_stream_apply(spark: SparkSession, stock: DataFrame, shops: DataFram
         received = spark.read.parquet(received_path)
         before = received.filter(F.col("_batch") < batch_id).drop("_batch")
         new = received.filter(F.col("_batch") == batch_id).drop("_batch").join(before.select("request_id"), "request_id", "left_anti")
-        statuses = read_or_none(spark, status_path)
+        statuses = read_if_exists(spark, status_path)
         prior = statuses.filter(F.col("_batch") < batch_id) if statuses is not None else None
         last_applied = prior.agg(F.max("request_id")).first()[0] if prior is not None else None
         first_new = new.agg(F.min("request_id")).first()[0]
-        snapshots = read_or_none(spark, stock_path)
+        snapshots = read_if_exists(spark, stock_path)
         prev = snapshots.filter(F.col("_batch") < batch_id) if snapshots is not None else None
         prev_id = prev.agg(F.max("_batch")).first()[0] if prev is not None else None
         if first_new is None:
@@ -187,10 +188,10 @@ def transfer_stream_apply(spark: SparkSession, stock: DataFrame, shops: DataFram
     q = (requests.writeStream.option("checkpointLocation", f"{work}/checkpoint")
          .foreachBatch(apply).trigger(availableNow=True).start())
     _run(q)
-    statuses = read_or_none(spark, status_path)
+    statuses = read_if_exists(spark, status_path)
     status_now = (latest(statuses, ["request_id"]) if statuses is not None
                   else spark.createDataFrame([], "request_id long, status string"))
-    snapshots = read_or_none(spark, stock_path)
+    snapshots = read_if_exists(spark, stock_path)
     if snapshots is None:
         stock_now = stock.select("shop_id", "isbn", F.col("quantity").cast("bigint"))
     else:
