@@ -15,4 +15,12 @@ Building blocks live in ``functions`` (column expressions), ``operators``
 to the bookshop and film tables.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python tasks (mapInPandas bodies, pandas UDFs) travel
+# by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]

@@ -175,8 +175,6 @@ def apply_transfers(stock: DataFrame, requests: DataFrame, shops: DataFrame,
     (destination not in ``shops``), else ``ok``.  Start stock per (shop, isbn) is
     the sum over distinct stock rows, null as 0; exact repeated requests count once.
     """
-    spark = stock.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     known = shops.select(F.col("shop_id").alias("to_shop")).distinct().withColumn("to_known", F.lit(True))
     reqs = (
         requests.select("request_id", "from_shop", "to_shop", "isbn", "quantity").dropDuplicates()
@@ -203,11 +201,10 @@ def apply_transfers(stock: DataFrame, requests: DataFrame, shops: DataFrame,
             F.lit(True).alias("to_known"),
         )
     )
-    events = (
-        start.unionByName(reqs)
-        .repartition(n, "isbn")
-        .sortWithinPartitions("isbn", "kind", "request_id")
-    )
+    events = start.unionByName(reqs)
+    # without an explicit count, adaptive execution merges small isbn partitions before the fold
+    events = events.repartition(partitions, "isbn") if partitions else events.repartition("isbn")
+    events = events.sortWithinPartitions("isbn", "kind", "request_id")
     return TransferResult(events.mapInPandas(_fold_transfers, TRANSFER_OUTPUT))
 
 

@@ -261,7 +261,8 @@ def _signature_candidates(sig_vectors: DataFrame, sig_keys: DataFrame, n_keep: i
     index = {f: i for i, f in enumerate(features)}
     per_block = max(1, budget_bytes // max(1, len(features) * 8))
     n_sigs = sig_keys.count()
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # the scoring runs in Python tasks: one partition per core is enough
+    parts = spark.sparkContext.defaultParallelism
     keyed = sig_vectors.join(sig_keys, "sig")
     n_blocks = -(-n_sigs // per_block)
     if n_blocks == 1:
