@@ -105,7 +105,8 @@ def running_total(df: DataFrame, order: str, weight: str, name: str = "cum", par
     import pandas as pd
     from pyspark.sql import types as T
 
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # the sums run in Python tasks: one range per core is enough
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, order).sortWithinPartitions(order).withColumn("_part", F.spark_partition_id())
     schema = T.StructType(list(ranged.schema.fields) + [T.StructField("_local", T.LongType())])
 
