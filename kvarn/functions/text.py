@@ -46,5 +46,8 @@ def contains_ignore_case(col: Column, text: str | Column) -> Column:
 
 
 def starts_with(col: Column, prefix: str) -> Column:
-    """Case-sensitive prefix match; null never matches.  Planned as a pushed-down StringStartsWith."""
-    return F.coalesce(col.startswith(prefix), F.lit(False))
+    """Case-sensitive prefix match; a null value gives null, which a filter drops.
+
+    Left unwrapped so that a filter on it reaches the Parquet scan as StringStartsWith.
+    """
+    return col.startswith(prefix)
