@@ -188,8 +188,17 @@ def similar_by_tags(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFra
 
 
 def hybrid_recommendations(movies: DataFrame, tags: DataFrame, ratings: DataFrame, n: int = TOP_N) -> DataFrame:
-    top = R.cosine_top_n(hybrid_vectors(movies, tags), movies, "movie_id", "feature", n)
-    rated = R.weighted_rating(R.rating_stats(ratings))
+    """Top n by blended similarity, reordered by weighted rating.
+
+    The similarity lists and the rating priors each run a few small jobs while
+    the plan is built; they are independent, so they are prepared side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        top_job = pool.submit(R.cosine_top_n, hybrid_vectors(movies, tags), movies, "movie_id", "feature", n)
+        rated_job = pool.submit(lambda: R.weighted_rating(R.rating_stats(ratings)))
+        top, rated = top_job.result(), rated_job.result()
     return _with_titles(R.rerank_by_rating(top, rated, "movie_id"), movies)
 
 
