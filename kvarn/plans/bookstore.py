@@ -480,3 +480,27 @@ def shop_stock_value(spark: SparkSession, folder: str) -> DataFrame:
         "shop_id", "shop_name", F.coalesce("titles", F.lit(0)).cast("bigint").alias("titles"),
         F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"),
         F.coalesce("stock_value", F.lit(0)).cast(REVENUE).alias("stock_value"))
+
+
+def shop_transfer_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop: copies sent and received by successful transfer requests, and the net change.
+
+    Statuses come from the ordered transfer fold; moves within one shop change
+    nothing and are left out.  Shops without successful transfers get zeros.
+    """
+    t = Tables(spark, folder)
+    ok = stock_transfer_status(spark, folder).filter(F.col("status") == "ok").select("request_id")
+    moves = (t.transfer_requests.select("request_id", "from_shop", "to_shop", "quantity")
+             .dropDuplicates(["request_id"]).join(ok, "request_id")
+             .filter(F.col("from_shop") != F.col("to_shop")))
+    sent = moves.groupBy(F.col("from_shop").alias("shop_id")).agg(
+        F.count(F.lit(1)).alias("requests_sent"), F.sum("quantity").alias("copies_sent"))
+    received = moves.groupBy(F.col("to_shop").alias("shop_id")).agg(F.sum("quantity").alias("copies_received"))
+    out = t.shops.select("shop_id", "shop_name").join(sent, "shop_id", "left").join(received, "shop_id", "left")
+    return out.select(
+        "shop_id", "shop_name",
+        F.coalesce("requests_sent", F.lit(0)).cast("bigint").alias("requests_sent"),
+        F.coalesce("copies_sent", F.lit(0)).cast("bigint").alias("copies_sent"),
+        F.coalesce("copies_received", F.lit(0)).cast("bigint").alias("copies_received"),
+        (F.coalesce("copies_received", F.lit(0)) - F.coalesce("copies_sent", F.lit(0))).cast("bigint").alias("net"),
+    )

@@ -74,3 +74,21 @@ def test_conservation_on_random_requests(spark):
     assert res.stock.filter("quantity < 0").count() == 0
     want_status, want_stock = python_fold(stock_rows, [(r[0], r[1], r[2], r[3], r[4]) for r in reqs], {1, 2, 3, 4})
     assert {r["request_id"]: r["status"] for r in res.statuses.collect()} == want_status
+
+
+def test_shop_balance_matches_python_fold(spark, sf):
+    t = Tables(spark, sf)
+    reqs = [(r["request_id"], r["from_shop"], r["to_shop"], r["isbn"], r["quantity"]) for r in t.transfer_requests.collect()]
+    shops = {r[0] for r in t.shops.select("shop_id").collect()}
+    status, _ = python_fold([tuple(r) for r in t.stock_levels.collect()], reqs, shops)
+    want = {s: [0, 0, 0] for s in shops}
+    for rid, frm, to, _, qty in {r[0]: r for r in reqs}.values():
+        if status[rid] == "ok" and frm != to:
+            want[frm][0] += 1
+            want[frm][1] += qty
+            want[to][2] += qty
+    got = {r["shop_id"]: [r["requests_sent"], r["copies_sent"], r["copies_received"]]
+           for r in bookstore.shop_transfer_balance(spark, sf).collect()}
+    assert got == want
+    assert all(r["net"] == r["copies_received"] - r["copies_sent"]
+               for r in bookstore.shop_transfer_balance(spark, sf).collect())
