@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from kvarn.llm.chat_format import format_turns, transcript_digests
 from kvarn.llm.decontaminate import contamination, find_benchmark_passages
+from kvarn.llm.jaccard_join import near_duplicate_groups
 from kvarn.llm.license_scan import scan_licenses
+from kvarn.llm.line_dedup import drop_repeated_lines
 from kvarn.llm.packing import pack
+from kvarn.llm.repeated_spans import remove_repeats
 from kvarn.llm.resampling import fit, resample
 from kvarn.llm.token_counts import count_tokens
 from kvarn.llm.vantage_search import nearest
 
 #: Texts of more tokens are reported as too long for a short training context.
 SHORT_CONTEXT = 512
-#: Tokens of a packed training sequence.
-SEQUENCE_TOKENS = 2_048
+#: Bytes of a packed training sequence.
+SEQUENCE_BYTES = 8_192
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,10 +38,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Training sequences from documents; texts that differ only in letter case count as copies."""
-    marked = docs.select("doc_id", "source", "text", F.xxhash64(F.lower("text")).alias("cluster"))
-    counted = count_tokens(marked, _vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS, "source", "cluster")
-    return pack(counted, SEQUENCE_TOKENS, rows=docs.count())
+    """Training sequences for a byte-level model; texts that differ only in letter case count as copies."""
+    marked = docs.select("doc_id", "source", F.octet_length("text").alias("n_bytes"), F.xxhash64(F.lower("text")).alias("cluster"))
+    return pack(marked, SEQUENCE_BYTES, length="n_bytes", rows=docs.count())
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +92,19 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         joined(names).alias("base_labels"),
         joined(F.concat(names, F.transform("licenses", lambda d: d["label"]))).alias("labels"),
         F.coalesce(F.array_max(F.transform("licenses", lambda d: d["priority"])) / 100.0, F.lit(0.0)).alias("score"))
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to."""
+    return near_duplicate_groups(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it repeats long strings found elsewhere, and the digest of the rest."""
+    left = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document holds too."""
+    return drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
