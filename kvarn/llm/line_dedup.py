@@ -1,14 +1,16 @@
 """Repeated lines removed across a corpus, small edits included, with SQL functions only.
 
 Exact repeats meet through hashes.  For near repeats within ``edits`` character
-edits a line is cut into edits + 1 segments: two lines that near share a segment,
-whole and almost in place.  Every line offers the segments of its own cut and
-looks for those that lines of its own or a slightly smaller length would offer.
-Lines that meet are compared by Spark's banded edit distance.
+edits a line is cut into segments: each edit touches one of them, so two near lines
+share the others, whole and almost in place.  Every line offers the segments of its
+own cut and looks for those that lines of its own or a slightly smaller length would
+offer.  Lines that meet are compared by Spark's banded edit distance.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate, combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,38 +18,62 @@ from kvarn.session import cut_lineage
 
 #: Lines with fewer characters are headings, list marks and the like, and stay.
 LEAST_CHARS = 30
+#: Segments of a line whose variants are told apart, for one edit.
+FINE_PARTS = 16
 #: Classes of line hashes sent to all tasks when texts are looked up: a fixed bound.
 HASH_CLASSES = 1 << 20
 
 
-def _segment(length: Column, parts: int, i: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment ``i`` when a line of ``length`` is cut evenly; the last ones are longer."""
-    size, longer = F.floor(length / parts), length % parts
-    return size * i + F.greatest(F.lit(0), F.lit(i - parts) + longer), size + (longer + i >= parts).cast("int")
+def _patterns(edits: int, parts: int, shorter: int) -> set[tuple]:
+    """Which stretches two near lines share when the smaller one, ``shorter`` by so many characters, is cut into ``parts``.
 
+    At most ``edits`` segments are touched; each may move what follows it.  A
+    stretch is its first segment, the segment after it and how far it has moved.
+    """
+    found = set()
+    for touched in combinations(range(parts), edits):
+        for steps in product(range(-edits, edits + 1), repeat=edits):
+            if sum(steps) == shorter and sum(map(abs, steps)) <= edits:
+                edges, moved = [-1, *touched, parts], [0, *accumulate(steps)]
+                found.add(tuple((a + 1, b, by) for a, b, by in zip(edges, edges[1:], moved) if b > a + 1))
+    return found
+
+
+def _signature(line: Column, parts: int, less: Column | int, name: Column, stretches: list) -> Column:
+    """The hash of some stretches of ``line`` as a line smaller by ``less`` characters would cut it."""
+    length = F.length(line) - less
+    size, longer = F.floor(length / parts), length % parts
+    # the last segments are one character longer if the length doesn't divide
+    start = lambda i: size * i + F.greatest(F.lit(0), i - parts + longer)
+    pieces = [F.substring(line, (start(a) + by + 1).cast("int"), (start(b) - start(a)).cast("int")) for a, b, by in stretches]
+    return F.xxhash64(length, name, *pieces)
 
-def _signature(line: Column, length: Column, parts: int, i: int, shift: int) -> Column:
-    start, size = _segment(length, parts, i)
-    return F.xxhash64(length, F.lit(i), F.substring(line, (start + shift + 1).cast("int"), size.cast("int")))
 
+def _named(edits: int, parts: int, smaller: range) -> list[tuple[int, str, tuple]]:
+    """All patterns: how much smaller, the segments shared, and the stretches."""
+    return [(less, ",".join(f"{a}-{b}" for a, b, _ in stretches), stretches)
+            for less in smaller for stretches in sorted(_patterns(edits, parts, less))]
 
-def offered(line: Column, edits: int) -> Column:
-    """The segments of a line's own cut."""
-    return F.array(*[_signature(line, F.length(line), edits + 1, i, 0) for i in range(edits + 1)])
 
+def coarse_signatures(line: Column, edits: int) -> Column:
+    """The hashes under which ``line`` can meet any near line, from as few segments as there can be."""
+    return F.array_distinct(F.array(*[
+        _signature(line, edits + 1, less, F.lit(name), [tuple(map(F.lit, s)) for s in stretches])
+        for less, name, stretches in _named(edits, edits + 1, range(edits + 1))]))
 
-def sought(line: Column, edits: int) -> Column:
-    """The segments through which a line finds lines that are up to ``edits`` characters shorter.
 
-    Before the first untouched segment lie at most i edits and after it at most
-    edits - i, which bounds how far it can have moved.
-    """
-    found = []
-    for shorter in range(edits + 1):
-        for i in range(edits + 1):
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                found.append(_signature(line, F.length(line) - shorter, edits + 1, i, shift))
-    return F.array_distinct(F.array(*found))
+def fine_signatures(texts: DataFrame, edits: int, smaller: range, side: int) -> DataFrame:
+    """``signature`` and the hashes of the line, a row for each pattern of fine segments."""
+    parts = max(edits + 1, FINE_PARTS // edits)
+    empty = (0, 0, 0)
+    patterns = F.array(*[
+        F.struct(F.lit(less).alias("less"), F.lit(name).alias("name"), *[
+            F.struct(*[F.lit(v).alias(n) for n, v in zip("abm", (*stretches, *[empty] * edits)[i])]).alias(f"s{i}") for i in range(edits + 1)])
+        for less, name, stretches in _named(edits, parts, smaller)])
+    each = texts.select("a", "b", "line", F.explode(patterns).alias("p"))
+    stretches = [tuple(F.col(f"p.s{i}.{n}") for n in "abm") for i in range(edits + 1)]
+    signature = _signature(F.col("line"), parts, F.col("p.less"), F.col("p.name"), stretches)
+    return each.select(signature.alias("signature"), F.col("a").alias(f"a{side}"), F.col("b").alias(f"b{side}"))
 
 
 def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -58,16 +84,24 @@ def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def near_repeats(docs: DataFrame, firsts: DataFrame, edits: int, key: str, text: str) -> DataFrame:
-    """Hashes of the lines that have a near line first seen in an earlier document (in one document: earlier in the alphabet)."""
-    left = firsts.select(F.explode("offered").alias("signature"), F.col("a").alias("a1"), F.col("b").alias("b1"))
-    right = firsts.select(F.explode("sought").alias("signature"), F.col("a").alias("a2"), F.col("b").alias("b2"))
-    met = left.join(right, "signature").where("a1 != a2 or b1 != b2").drop("signature")
-    pairs = cut_lineage(met.distinct())
+    """Hashes of the lines that have a near line first seen in an earlier document (in one document: earlier in the alphabet).
+
+    Coarse segments, hashed before any line is moved, tell which lines can have a
+    near one at all.  Only those are looked up and meet over fine segments: they then differ in
+    a small part, however many variants of one line there are.
+    """
+    coarse = firsts.select("a", F.explode("coarse").alias("signature"))
+    shared = coarse.groupBy("signature").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low != high")
+    likely = cut_lineage(coarse.join(shared, "signature", "left_semi").select("a").distinct())
     of_class = lambda a: F.pmod(a, F.lit(HASH_CLASSES)).alias("class")
-    # at most HASH_CLASSES rows; a class may let other lines pass, the joins below do not
-    classes = F.broadcast(pairs.select(F.explode(F.array("a1", "a2")).alias("a")).select(of_class(F.col("a"))).distinct())
+    # at most HASH_CLASSES rows; a class may let other lines pass, the join after it does not
+    classes = F.broadcast(likely.select(of_class(F.col("a"))).distinct())
     lines = split_lines(docs, key, text).withColumn("class", of_class(F.col("a"))).join(classes, "class", "left_semi")
-    texts = lines.groupBy("a", "b").agg(F.first("line").alias("line"), F.min("doc").alias("doc"))
+    once = lines.groupBy("a", "b").agg(F.first("line").alias("line"), F.min("doc").alias("doc")).join(likely, "a", "left_semi")
+    texts = cut_lineage(once)
+
+    offered, sought = fine_signatures(texts, edits, range(1), 1), fine_signatures(texts, edits, range(edits + 1), 2)
+    pairs = offered.join(sought, "signature").where("a1 != a2 or b1 != b2").drop("signature").distinct()
     side = lambda n: texts.select(F.col("a").alias(f"a{n}"), F.col("b").alias(f"b{n}"), F.struct("doc", "line").alias(f"at{n}"))
     both = pairs.join(side(1), ["a1", "b1"]).join(side(2), ["a2", "b2"])
     near = both.where(F.levenshtein(F.col("at1.line"), F.col("at2.line"), edits) >= 0)
@@ -87,8 +121,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, key: str = "doc_id", te
     before it is shuffled, and its removal is a join that adaptive execution splits.
     """
     lines = split_lines(docs, key, text)
-    once = lines.groupBy("a", "b").agg(F.min("doc").alias("first"), F.first("line").alias("line"))
-    firsts = cut_lineage(once.select("a", "b", "first", offered(F.col("line"), edits).alias("offered"), sought(F.col("line"), edits).alias("sought")))
+    hashed = lines.select("a", "b", "doc", coarse_signatures(F.col("line"), edits).alias("coarse"))
+    firsts = cut_lineage(hashed.groupBy("a", "b").agg(F.min("doc").alias("first"), F.first("coarse").alias("coarse")))
     near = near_repeats(docs, firsts, edits, key, text).withColumn("near", F.lit(True))
     verdicts = firsts.select("a", "b", "first").join(near, ["a", "b"], "left")
     found = lines.select("doc", "a", "b").join(verdicts, ["a", "b"])
