@@ -17,31 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvarn.llm.words import BASE, BYTE_CODES, mix, powers, text_bytes
+from kvarn.llm.words import PrefixHashes, mix, text_bytes
 from kvarn.session import cut_lineage
 
 SPAN, GRAM = 200, 64
 _WINDOW = SPAN - GRAM + 1
-_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 #: Bytes that are hashed at a time; a longer text is cut, its pieces overlapping by a span.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 #: Classes of row hashes sent to all tasks when texts are looked up: a fixed bound.
 ROW_CLASSES = 1 << 20
 
 
-class PrefixHashes:
-    """Polynomial hashes of any stretches of some bytes."""
-
-    def __init__(self, data: np.ndarray):
-        weights = powers(len(data))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[data] * weights, dtype=np.uint64, out=self.sums[1:])
-        self.back = powers(len(data) + 1, _INVERSE)
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.back[start])
-
-
 def anchors(data: np.ndarray, starts: np.ndarray, hashes: PrefixHashes) -> np.ndarray:
     """The anchor of the span at each of ``starts``: its leftmost smallest gram.
 
@@ -81,7 +67,12 @@ def chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each anchor of each text: its hash, that of all spans it stands for, and where those begin."""
+    """Each anchor of each text: its hash, that of all spans it stands for, and where those begin.
+
+    Equal surroundings that meet here already are ``known`` to repeat; one of them
+    keeps the anchor's hash, the others get one of their own, so that a passage
+    found everywhere doesn't gather in one task.
+    """
     for batch in batches:
         row_ids = batch.column(0).to_numpy()
         for data, begins, rows, offsets in chunks(batch.column(1)):
@@ -96,11 +87,14 @@ def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1])]))
             low, high, anchor, piece = starts[new], starts[np.append(new[1:], len(starts)) - 1], anchor[new], piece[new]
             around = mix(hashes.of(low, high + SPAN) + ((anchor - low) * 256 + high - low).astype(np.uint64))
-            text_low = low - begins[piece] + offsets[piece]
+            text_low, owner, gram = low - begins[piece] + offsets[piece], row_ids[rows[piece]], hashes.of(anchor, anchor + GRAM)
+            _, first, same, times = np.unique(mix(gram) + around, return_index=True, return_inverse=True, return_counts=True)
+            surplus = first[same] != np.arange(len(gram))
+            gram[surplus] = mix(mix(owner[surplus].view(np.uint64)) + text_low[surplus].astype(np.uint64))
             yield pa.record_batch([
-                pa.array(hashes.of(anchor, anchor + GRAM).view(np.int64)), pa.array(around.view(np.int64)),
-                pa.array(row_ids[rows[piece]]), pa.array(text_low), pa.array((high - low + 1).astype(np.int32))],
-                ["anchor", "around", "row", "low", "spans"])
+                pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), pa.array(owner), pa.array(text_low),
+                pa.array((high - low + 1).astype(np.int32)), pa.array(times[same] > 1)],
+                ["anchor", "around", "row", "low", "spans", "known"])
 
 
 def shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,14 +149,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     other.  A row is known by a 64-bit hash of its key and text.
     """
     source = docs.select(F.xxhash64(key, text).alias("row"), F.col(key), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    found = source.select("row", "text").mapInArrow(find_anchors, "anchor long, around long, row long, low long, spans int")
+    found = source.select("row", "text").mapInArrow(find_anchors, "anchor long, around long, row long, low long, spans int, known boolean")
     same = Window.partitionBy("anchor")
     ordered = same.orderBy("around")
     marked = found.withColumns({
         "again": (F.lag("around").over(ordered) == F.col("around")), "more": (F.lead("around").over(ordered) == F.col("around")),
         "mixed": F.min("around").over(same) != F.max("around").over(same)})
     again, more = F.coalesce("again", F.lit(False)), F.coalesce("more", F.lit(False))
-    marked = cut_lineage(marked.select("anchor", "row", "low", "spans", (again | more).alias("whole"), (F.col("mixed") & ~again).alias("compare"))
+    marked = cut_lineage(marked.select("anchor", "row", "low", "spans", (again | more | F.col("known")).alias("whole"), (F.col("mixed") & ~again).alias("compare"))
                          .where("whole or compare"))
 
     asked = marked.where("compare").groupBy("row").agg(F.collect_list(F.struct("anchor", "low", "spans")).alias("asked"))

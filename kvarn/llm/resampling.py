@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kvarn.llm.words import fold_case, mix, split_words, table
+from kvarn.llm.words import fold_case, mix, slices, split_words, table
 from kvarn.session import cut_lineage
 
 #: Hash buckets, as a power of two: the size of a model, whatever the corpus.
@@ -76,7 +76,7 @@ class Resampler:
         at, ratios = kept.index(text), self.ratios
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (part for whole in batches for part in slices(whole, at)):
                 buckets, owner = ngram_buckets(batch.column(at))
                 told = ratios.value[buckets]
                 sums = np.bincount(owner, np.where(told < -TELLING, told, 0), batch.num_rows)
@@ -101,7 +101,7 @@ def fit(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 0, size=4_000_000)):
             buckets, owner = ngram_buckets(batch.column(0))
             raw += np.bincount(buckets, minlength=len(raw))
             target += np.bincount(buckets[batch.column(1).to_numpy(zero_copy_only=False)[owner]], minlength=len(raw))

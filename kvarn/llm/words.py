@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -24,10 +26,29 @@ BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
 def powers(count: int, base: np.uint64 = BASE) -> np.ndarray:
-    """base ** 0, 1, ... modulo 2 ** 64."""
-    out = np.full(max(count, 1), base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """base ** 0, 1, ... modulo 2 ** 64; the longest table so far is kept."""
+    held = _POWERS.get(int(base))
+    if held is None or len(held) < count:
+        held = np.full(max(count, 1 << 16), base, np.uint64)
+        held[0] = 1
+        _POWERS[int(base)] = held = np.cumprod(held, dtype=np.uint64)
+    return held[:count]
+
+
+_POWERS: dict[int, np.ndarray] = {}
+_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+
+
+class PrefixHashes:
+    """Polynomial hashes of any stretches of some bytes, from one pass over them."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_CODES[data] * powers(len(data)), dtype=np.uint64, out=self.sums[1:])
+        self.back = powers(len(data) + 1, _INVERSE)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
 
 def table(members) -> np.ndarray:
@@ -35,9 +56,22 @@ def table(members) -> np.ndarray:
     return np.array([bool(members(b)) for b in range(256)])
 
 
+_SMALL = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+
+
 def fold_case(data: np.ndarray) -> np.ndarray:
     """ASCII capitals as small letters."""
-    return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    return _SMALL[data]
+
+
+def slices(batch: pa.RecordBatch, *columns: int, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts with about ``size`` bytes of text in ``columns``, so that the arrays made of them stay small."""
+    lengths = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy().astype(np.int64) for c in columns)
+    part = np.cumsum(lengths) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(edges, edges[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
 
 
 @dataclass
@@ -52,16 +86,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit number for each word's bytes."""
-        if not len(self.start):
-            return np.zeros(0, np.uint64)
-        length = self.end - self.start
-        offset = np.zeros(len(length), np.int64)
-        np.cumsum(length[:-1], out=offset[1:])
-        # the bytes of all words without what lies between, each with its place in its word
-        place = np.arange(int(length.sum()), dtype=np.int64) - np.repeat(offset, length)
-        bytes_ = self.data[np.repeat(self.start, length) + place]
-        sums = np.add.reduceat(BYTE_CODES[bytes_] * powers(int(length.max()))[place], offset)
-        return mix(sums + length.astype(np.uint64))
+        return PrefixHashes(self.data).of(self.start, self.end)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,4 +109,5 @@ def split_words(texts: pa.Array, inside: np.ndarray, fold: bool = True) -> Words
     first, last = offsets[:-1][offsets[:-1] < offsets[1:]], offsets[1:][offsets[:-1] < offsets[1:]] - 1
     begins[first], ends[last] = member[first + 1], member[last + 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(data, start, end, np.searchsorted(offsets, start, "right") - 1, len(texts))
+    counts = np.diff(np.searchsorted(start, offsets))
+    return Words(data, start, end, np.repeat(np.arange(len(texts)), counts), len(texts))
