@@ -7,10 +7,12 @@ every pair that meets is then compared exactly.
 
 What is indexed depends on its cost.  Large sets index a subset of
 ``SEGMENTS`` segments, and only segments with several n-grams, which hardly occur
-by chance.  With 72 segments a pair right at the threshold of 0.75 misses all of them with a
-probability under one in a million, whatever its size.  Small sets have too few
+by chance.  A pair right at the threshold of 0.75 is expected to share 13 to 17 of
+them, and fewer than ``LEAST_COMMON`` with a probability under one in a hundred thousand; texts
+that share just one frequent passage rarely have that many.  Small sets have too few
 segments for that: they index all of them, each also with any one n-gram deleted,
-and by counting, some segment then differs in one n-gram at most.
+and by counting, some segment then differs in one n-gram at most.  The lowest bit of
+a signature tells a small set's.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kvarn.llm.components import connected_components
-from kvarn.llm.words import mix, powers, split_words, table
+from kvarn.llm.words import mix, powers, slices, split_words, table
 from kvarn.session import cut_lineage
 
 WORD = 5
 #: Segments that a large set indexes.
-SEGMENTS = 72
+SEGMENTS = 96
+#: Signatures that two large sets must have in common to be compared.
+LEAST_COMMON = 3
 #: Below this size the one-deletion neighbourhoods of all segments are indexed.
 SMALL = 96
 #: Classes of row keys sent to all tasks when texts are looked up: a fixed bound.
@@ -56,8 +60,8 @@ def shingles(texts: pa.Array, words: int = WORD) -> tuple[np.ndarray, np.ndarray
     grams = np.zeros(len(hashes), np.uint64)
     weights = powers(words + 1)
     for i in range(words):
-        reach = np.minimum(place + i, len(hashes) - 1)
-        grams += np.where(i < size, mix(hashes[reach]) * weights[i + 1], 0).astype(np.uint64)
+        # words beyond the end of a short text count as nothing
+        grams[:len(hashes) - i] += np.where(i < size[:len(hashes) - i], hashes[i:] * weights[i + 1], np.uint64(0))
     grams, owner = mix(grams + size.astype(np.uint64))[begins], owner[begins]
     order = np.lexsort((grams, owner))
     grams, owner = grams[order], owner[order]
@@ -94,6 +98,7 @@ def signatures(grams: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.nda
             continue
         gram, text = grams[held], owner[held]
         small = low < SMALL
+        begun = len(signs)
         least = 1 if small else 2 if low < 2 * SMALL else 3
         count = int(0.29 * low) + 2 if small else int(low / (1.33 if least == 2 else 2.5))
         segment = ((mix(gram + np.uint64(band + 77)) >> np.uint64(32)) % np.uint64(count)).astype(np.int64)
@@ -119,6 +124,7 @@ def signatures(grams: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.nda
             if low < 16:  # so small a set can lie in one segment: its n-grams are signatures as well
                 signs.append(mix(gram + np.uint64(band + 1000)))
                 holders.append(np.repeat(place, held_by) // count)
+        signs[begun:] = [(s & ~np.uint64(1)) | np.uint64(small) for s in signs[begun:]]
     if not signs:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(signs), np.concatenate(holders)
@@ -135,8 +141,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for batch in slices(whole, 2, 3):
                 one, of_one = shingles(batch.column(2))
                 two, of_two = shingles(batch.column(3))
                 grams, owner = np.concatenate([one, two]), np.concatenate([of_one, of_two])
@@ -156,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
 
     Texts with equal sets are one class, counted before they are shuffled, and only
     classes are compared.  Under each signature all classes are first compared with the
-    smallest one, which joins a large group of near copies by one link each.  Then
+    one that has most in common with others, which joins a large group of near copies by one link each.  Then
     only pairs that share a signature but are not yet in one group are compared, until
     all such pairs have been.  Null, empty and blank texts have no n-grams and are
     linked with nothing; repeated rows belong together; a null key is never a component.
@@ -166,8 +171,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
+            for batch in slices(whole, 1):
                 grams, owner = shingles(batch.column(1))
                 one, two = set_ids(grams, owner, batch.num_rows)
                 size = np.bincount(owner, minlength=batch.num_rows)
@@ -175,8 +179,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
+            for batch in slices(whole, 1):
                 grams, owner = shingles(batch.column(1))
                 one, _ = set_ids(grams, owner, batch.num_rows)
                 # copies within the batch index once
@@ -189,8 +192,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
     sets = cut_lineage(source.mapInArrow(describe, described))
     classes = sets.where("n_shingles > 0").groupBy("id", "id2").agg(F.min(key).alias("first"))
     signed = source.mapInArrow(index, "signature long, id long")
-    shared = signed.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub != top")
-    met = cut_lineage(signed.join(shared.select("signature", "hub"), "signature").distinct())
+    shared = signed.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("rows")).where("low != high")
+    met = cut_lineage(signed.join(shared.select("signature", "rows"), "signature").distinct())
+    # of a text and its many variants, the text itself has the most signatures in common with others
+    common = met.groupBy("id").agg(F.sum("rows").alias("common"))
+    hub = met.join(common, "id").groupBy("signature").agg(F.max_by("id", F.struct("common", "id")).alias("hub"))
 
     def texts_of(pairs: DataFrame) -> DataFrame:
         """One text for each set id in ``pairs``."""
@@ -200,7 +206,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
         likely = source.withColumn("_class", of_class(F.col(key))).join(F.broadcast(wanted.select(of_class(F.col("_first"))).distinct()), "_class", "left_semi")
         return cut_lineage(likely.join(wanted, likely[key] == wanted["_first"]).select("id", "text").dropDuplicates(["id"]))
 
-    hubs = cut_lineage(met.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
+    starred = met.join(hub, "signature").where("id != hub")
+    hubs = cut_lineage(starred.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
     links = cut_lineage(similar_pairs(hubs, texts_of(hubs), percent))
     groups = connected_components(links)
 
@@ -209,7 +216,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
     apart = placed.join(split, "signature")
     pairs = apart.select("signature", F.col("id").alias("a"), F.col("group").alias("g")).join(
         apart.select("signature", F.col("id").alias("b"), F.col("group").alias("h")), "signature").where("a < b and g != h")
-    pairs = cut_lineage(pairs.select("a", "b").distinct().join(hubs, ["a", "b"], "left_anti"))
+    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"), F.max(F.col("signature").bitwiseAND(F.lit(1))).alias("small"))
+    likely = counted.where((F.col("common") >= LEAST_COMMON) | (F.col("small") == 1)).select("a", "b")
+    pairs = cut_lineage(likely.join(hubs, ["a", "b"], "left_anti"))
     more = cut_lineage(similar_pairs(pairs, texts_of(pairs), percent))
     groups = groups if more.isEmpty() else connected_components(links.union(more))
 
