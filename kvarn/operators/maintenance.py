@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kvarn.operators.relational import with_position
+from kvarn.operators.relational import first_per_key, with_position
 from kvarn.sources.sinks import read_if_exists
 
 
@@ -212,40 +212,38 @@ def apply_transfers(stock: DataFrame, requests: DataFrame, shops: DataFrame,
 # Load-by-load upserts
 
 
-def apply_loads(rows: DataFrame, load: Column, path: str, loads_per_commit: int = 400) -> list:
-    """Append pending loads to the table at ``path``; return the loads applied by this call.
+def merge_loads(rows: DataFrame, load: Column, key: str, version: str, path: str, loads_per_commit: int = 400) -> DataFrame:
+    """The table at ``path`` after all loads in ``rows``: per ``key`` the row with the greatest ``version``.
 
-    Loads (the values of ``load``) are applied in ascending order,
-    ``loads_per_commit`` per job.  Each job writes one new partition
-    ``_commit=<k>`` holding the rows of its loads together with their ``_load``
-    value, so the table itself records which loads are applied: after a stop
-    the next call picks up exactly the loads still missing.  A partition becomes
-    visible only when its job commits, and re-applying a load only adds copies
-    that :func:`resolve_latest` collapses, so it changes nothing.
+    Loads (the values of ``load``) are merged in ascending order,
+    ``loads_per_commit`` per job.  Each job writes the whole merged table as a new
+    numbered version and then a ledger entry with the row count and checksum of
+    each load it read.  A version counts once its entry is written, so after a stop
+    the next call goes on from the last complete one.  A load whose count or
+    checksum has changed since is merged again: rows that arrive later for a known
+    load are picked up, and rows merged twice change nothing.
     """
     spark = rows.sparkSession
     tagged = rows.withColumn("_load", load)
-    existing = read_if_exists(spark, path)
-    wanted = tagged.select("_load").distinct()
-    commit = 0
-    if existing is not None:
-        wanted = wanted.join(existing.select("_load").distinct(), "_load", "left_anti")
-        last = existing.agg(F.max("_commit")).first()[0]
-        commit = 0 if last is None else int(last) + 1
-    # one small row per load, not per order
-    pending = sorted(r["_load"] for r in wanted.collect())
+    seen = tagged.groupBy("_load").agg(F.count(F.lit(1)).alias("n_rows"), F.bit_xor(F.xxhash64(*rows.columns)).alias("parity"),
+                                       F.sum(F.hash(*rows.columns).cast("long")).alias("total"))
+    ledger, last = read_if_exists(spark, f"{path}/ledger"), 0
+    if ledger is not None:
+        last = ledger.agg(F.max("version")).first()[0]
+        known = first_per_key(ledger, ["_load"], [F.col("version").desc()])
+        seen = seen.join(known, ["_load", "n_rows", "parity", "total"], "left_anti")
+    # one small row per load, not per row
+    pending = sorted(seen.collect(), key=lambda r: (r["_load"] is not None, r["_load"]))
+    merged = spark.read.parquet(f"{path}/merged/{last}") if last else rows.limit(0)
     for i in range(0, len(pending), loads_per_commit):
-        chunk = pending[i:i + loads_per_commit]
-        (tagged.filter(F.col("_load").isin(chunk))
-         .withColumn("_commit", F.lit(commit))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_commit").parquet(path))
-        commit += 1
-    return pending
-
-
-def resolve_latest(table: DataFrame, key: str, version: str) -> DataFrame:
-    """The upsert result: per key, the row with the greatest ``version`` (ties keep one copy)."""
-    from kvarn.operators.relational import first_per_key
-
-    return first_per_key(table.drop("_load", "_commit"), [key], [F.col(version).desc()])
+        chunk = spark.createDataFrame(pending[i:i + loads_per_commit], seen.schema)
+        named = [r["_load"] for r in pending[i:i + loads_per_commit] if r["_load"] is not None]
+        # the range reaches the scan if the load is a stored column or a date made from one
+        picked = tagged.filter(F.col("_load").between(named[0], named[-1]) | F.col("_load").isNull()) if named else tagged
+        fresh = picked.join(F.broadcast(chunk.select(F.col("_load").alias("_pending"))), F.col("_load").eqNullSafe(F.col("_pending")), "left_semi")
+        last += 1
+        first_per_key(merged.unionByName(fresh.select(*rows.columns)), [key], [F.col(version).desc_nulls_last()]).write.mode(
+            "overwrite").parquet(f"{path}/merged/{last}")
+        chunk.withColumn("version", F.lit(last)).coalesce(1).write.mode("append").parquet(f"{path}/ledger")
+        merged = spark.read.parquet(f"{path}/merged/{last}")
+    return merged

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kvarn.session import cut_lineage
+
 ColumnLike = str | Column
 
 
@@ -75,13 +77,14 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
 
     The rows are range-partitioned on ``order`` and sorted inside each partition;
     ``monotonically_increasing_id`` then carries (partition, index) of each row.
-    Row counts per partition (one small row each) give the partition offsets,
-    which are broadcast back.  ``order`` must end in a unique key so the range
+    The tagged rows are checkpointed, so that the rows and their counts come from one
+    and the same partitioning.  Row counts per partition (one small row each) give
+    the partition offsets, which are broadcast back.  ``order`` must end in a unique key so the range
     partitioner can split any hot value.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumns({
+    tagged = cut_lineage(ranged.withColumn("_mid", F.monotonically_increasing_id())).withColumns({
         "_part": F.shiftright(F.col("_mid"), 33),
         "_idx": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)),
     })
@@ -118,7 +121,8 @@ def running_total(df: DataFrame, order: str, weight: str, name: str = "cum", par
                 carry = int(sums.iloc[-1])
             yield batch.assign(_local=pd.Series(sums.to_numpy(), index=batch.index))
 
-    local = ranged.mapInPandas(local_sums, schema)
+    # checkpointed, so that the sums and their totals come from one and the same partitioning
+    local = cut_lineage(ranged.mapInPandas(local_sums, schema))
     totals = local.groupBy("_part").agg(F.max("_local").alias("_tot"))
     offsets = totals.withColumn(
         "_off", F.coalesce(F.sum("_tot").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

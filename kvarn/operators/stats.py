@@ -64,30 +64,25 @@ def exact_quantiles(df: DataFrame, key: str | Sequence[str] | None, value: str,
 # Distribution tails (driver side, scalar)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    max_iter, eps, tiny = 500, 3e-16, 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """The continued fraction 1 / (1 + d1 / (1 + d2 / (1 + ...))) of the incomplete beta function.
+
+    It is evaluated from its tail, with twice as many terms until the value stands.
+    """
+    def term(n: int) -> float:
+        m = n // 2
+        if n % 2:
+            return -(a + m) * (a + b + m) * x / ((a + n - 1) * (a + n))
+        return m * (b - m) * x / ((a + n - 1) * (a + n))
+
+    value, terms = math.nan, 32
+    while True:
+        tail = 1.0
+        for n in range(terms, 0, -1):
+            tail = 1.0 + term(n) / tail
+        if abs(1.0 / tail - value) <= 1e-15 * abs(value) or terms > 100_000:
+            return 1.0 / tail
+        value, terms = 1.0 / tail, terms * 2
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -98,8 +93,8 @@ def betainc(a: float, b: float, x: float) -> float:
         return 1.0
     ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
     if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1.0 - x) / b
+        return math.exp(ln_front) * _beta_fraction(a, b, x) / a
+    return 1.0 - math.exp(ln_front) * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def t_two_sided(t: float, df: float) -> float:

@@ -8,8 +8,6 @@ exploratory charts are drawn from.
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from kvarn.functions.vectors import element, euclidean_distance
 from kvarn.operators import classify as C
 from kvarn.operators import profile as P
 from kvarn.operators import regression as R
-from kvarn.session import work_path
+from kvarn.session import folder_key, work_path
 from kvarn.sources.tables import Tables
 
 NUMERIC = ["pub_year"]
@@ -171,7 +169,7 @@ SUMMARY_SCHEMA = ("term string, estimate double, se double, t double, p_value do
 def ols_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The whole regression job; the fitted model is stored so later scoring needs no training rows."""
     model, _ = _fit(spark, folder)
-    R.save_model(spark, model, work_path(spark, "models", os.path.basename(folder.rstrip("/")), "price_ols"))
+    R.save_model(spark, model, work_path(spark, "models", folder_key(folder), "price_ols"))
     return spark.createDataFrame(summary_rows(model), SUMMARY_SCHEMA)
 
 
@@ -255,4 +253,4 @@ def labelled_points_sink(spark: SparkSession, folder: str) -> DataFrame:
     lines = pts.select(F.concat(
         F.lit("("), fixed_decimals(F.col("x"), 2), F.lit(","), fixed_decimals(F.col("y"), 1), F.lit("), "),
         F.col("side").cast("string")).alias("value"))
-    return write_lines(lines, work_path(spark, "sinks", os.path.basename(folder.rstrip("/")), "labelled_points"))
+    return write_lines(lines, work_path(spark, "sinks", folder_key(folder), "labelled_points"))

@@ -9,7 +9,6 @@ leave a table behind write it below the session's work folder
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from kvarn.functions.identity import years_between
 from kvarn.functions.text import full_name
 from kvarn.operators import constraints as C
-from kvarn.operators.maintenance import accumulate, apply_transfers, with_identity
+from kvarn.operators.maintenance import accumulate, apply_transfers, merge_loads, with_identity
 from kvarn.operators.relational import (
     apply_rules,
     drop_last_keys,
@@ -30,7 +29,7 @@ from kvarn.operators.relational import (
     top_k,
     with_position,
 )
-from kvarn.session import work_path
+from kvarn.session import cut_lineage, folder_key, run_path, work_path
 from kvarn.sources.sinks import materialize, register
 from kvarn.sources.tables import MONEY, Tables
 
@@ -46,10 +45,6 @@ LANGUAGE_CODES = [
 ]
 
 
-def _snapshot_name(folder: str) -> str:
-    return os.path.basename(folder.rstrip("/")) or "data"
-
-
 # ---------------------------------------------------------------------------
 # Reports
 
@@ -210,7 +205,7 @@ def language_code_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Books joined to a small inline table of language codes (exact match)."""
     t = Tables(spark, folder)
     codes = spark.createDataFrame(LANGUAGE_CODES, "language string, lang_code string")
-    return t.books.select("isbn", "language").join(codes, "language", "left").select("isbn", "language", "lang_code")
+    return t.books.select("isbn", "language").join(F.broadcast(codes), "language", "left").select("isbn", "language", "lang_code")
 
 
 def order_row_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,7 +316,7 @@ def stock_after_sales(spark: SparkSession, folder: str) -> DataFrame:
     merged = accumulate(start, sold, ["shop_id", "isbn"], "quantity").select(
         "shop_id", "isbn", F.col("quantity").cast("bigint")
     )
-    return materialize(merged, work_path(spark, "stock_after_sales", _snapshot_name(folder)))
+    return materialize(merged, work_path(spark, "stock_after_sales", folder_key(folder)))
 
 
 def orders_2026_snapshot(spark: SparkSession, folder: str, table: str = "orders_2026") -> DataFrame:
@@ -332,7 +327,7 @@ def orders_2026_snapshot(spark: SparkSession, folder: str, table: str = "orders_
     )
     picked = project(picked, {"order_no": "order_no", "member_id": "member_id", "shop_id": "shop_id",
                               "order_date": "order_date"})
-    return materialize(picked, work_path(spark, "tables", _snapshot_name(folder), table))
+    return materialize(picked, work_path(spark, "tables", folder_key(folder), table))
 
 
 def drop_latest_transfers(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
@@ -346,9 +341,9 @@ def drop_latest_transfers(spark: SparkSession, folder: str, n: int = 100) -> Dat
 def _transfer_snapshot(spark: SparkSession, folder: str):
     t = Tables(spark, folder)
     result = apply_transfers(t.stock_levels, t.transfer_requests, t.shops)
-    path = work_path(spark, "stock_transfers", _snapshot_name(folder))
+    path = run_path(spark, "stock_transfers", folder_key(folder))
     # one pass writes statuses and the new stock snapshot side by side
-    result.tagged.write.mode("overwrite").partitionBy("kind").parquet(path)
+    result.tagged.write.partitionBy("kind").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -390,22 +385,20 @@ BOOKSTORE_RULES = [
 def bookstore_load_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Load the bookshop tables under their declared schema and report every broken rule.
 
-    Each table is tagged in one job and written partitioned by validity: clean
-    rows under ``clean/<table>``, offending rows with their rule names under
-    ``quarantine/<table>``.  The returned violations are read from the quarantine.
+    Rows that break no rule are written as ``clean/<table>``, with the columns of the
+    source; the others with their rule names as ``quarantine/<table>``, from which
+    the returned violations are read.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     t = Tables(spark, folder)
     raw = {r.name: getattr(t, r.name) for r in BOOKSTORE_RULES}
-    base = work_path(spark, "validated", _snapshot_name(folder))
+    base = work_path(spark, "validated", folder_key(folder))
 
     def check(rules: C.TableRules) -> DataFrame:
-        tagged = C.tag_violations(raw[rules.name], rules, raw)
-        out = tagged.withColumn("_valid", F.size("_rules") == 0)
-        path = f"{base}/{rules.name}"
-        out.write.mode("overwrite").partitionBy("_valid").parquet(path)
-        quarantine = spark.read.parquet(path).filter(~F.col("_valid").cast("boolean"))
+        tagged = cut_lineage(C.tag_violations(raw[rules.name], rules, raw))
+        materialize(tagged.filter(F.size("_rules") == 0).select(*raw[rules.name].columns), f"{base}/clean/{rules.name}")
+        quarantine = materialize(tagged.filter(F.size("_rules") > 0), f"{base}/quarantine/{rules.name}")
         return C.violations(quarantine, rules)
 
     # the tables are independent: their jobs run side by side and share the executors
@@ -420,17 +413,11 @@ def bookstore_load_validate(spark: SparkSession, folder: str) -> DataFrame:
 def orders_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge daily order loads into one orders table, resumable after a stop.
 
-    A load is the set of rows loaded on one calendar day.  Pending loads are
-    appended as partitions of a persistent table (idempotent per load); the
-    merged table keeps, per order number, the row loaded last.
+    A load is the set of rows loaded on one calendar day; the merged table keeps,
+    per order number, the row loaded last.
     """
-    from kvarn.operators.maintenance import apply_loads, resolve_latest
-
-    orders = Tables(spark, folder).book_orders
-    path = work_path(spark, "order_loads", "v1", _snapshot_name(folder))
-    apply_loads(orders, F.to_date("loaded_at"), path)
-    merged = resolve_latest(spark.read.parquet(path), "order_no", "loaded_at")
-    return merged.select("order_no", "member_id", "shop_id", "order_date", "loaded_at")
+    path = work_path(spark, "order_loads", "v2", folder_key(folder))
+    return merge_loads(Tables(spark, folder).book_orders, F.to_date("loaded_at"), "order_no", "loaded_at", path)
 
 
 # ---------------------------------------------------------------------------

@@ -7,8 +7,6 @@ so everything per film is a partial (map-side) aggregate before any shuffle.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from kvarn.functions.text import before_first, contains_ignore_case, normalize_t
 from kvarn.operators import recommend as R
 from kvarn.operators.maintenance import update_where
 from kvarn.operators.stats import exact_quantiles
-from kvarn.session import cut_lineage, work_path
+from kvarn.session import cut_lineage, folder_key, work_path
 from kvarn.sources.sinks import materialize
 from kvarn.sources.tables import Tables
 
@@ -24,10 +22,6 @@ TOP_N = 10
 TAG_ORDER = ["tagged_at", "user_id"]
 
 
-def _snapshot(folder: str) -> str:
-    return os.path.basename(folder.rstrip("/")) or "data"
-
-
 # ---------------------------------------------------------------------------
 # Ratings
 
@@ -82,7 +76,7 @@ def strip_title_year(spark: SparkSession, folder: str) -> DataFrame:
     """Titles cut before their first '(' (the space before it stays), written as a new snapshot."""
     movies = Tables(spark, folder).movies
     updated = update_where(movies, {"title": before_first(F.col("title"), "(")}, F.col("title").contains("("))
-    return materialize(updated, work_path(spark, "tables", _snapshot(folder), "movies_stripped"))
+    return materialize(updated, work_path(spark, "tables", folder_key(folder), "movies_stripped"))
 
 
 def genre_explode(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,7 +229,7 @@ def movie_feature_build(spark: SparkSession, folder: str) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
 
     t = Tables(spark, folder)
-    base = work_path(spark, "features", _snapshot(folder))
+    base = work_path(spark, "features", folder_key(folder))
     # independent tables are written side by side; the blend starts from the stored vectors
     with ThreadPoolExecutor(max_workers=3) as pool:
         tags_job = pool.submit(lambda: materialize(tag_vectors(t.movies, t.movie_tags), f"{base}/tag_vectors"))

@@ -7,7 +7,6 @@ are copies, so de-duplication is one hash aggregate.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from kvarn.functions.identity import birth_year, gender_class, number_digits, ye
 from kvarn.functions.text import full_name
 from kvarn.operators.maintenance import delete_where
 from kvarn.operators.relational import concat_distinct_in_order, number_within, with_position
-from kvarn.session import work_path
+from kvarn.session import folder_key, work_path
 from kvarn.sources.sinks import materialize
 from kvarn.sources.tables import Tables
 
@@ -137,7 +136,7 @@ def member_cleanup(spark: SparkSession, folder: str) -> DataFrame:
         "member_id", "personal_no", "username", "first_name", "last_name", "email", "phone", "name", "gender",
         "collision",
     )
-    path = work_path(spark, "tables", os.path.basename(folder.rstrip("/")), "members_clean")
+    path = work_path(spark, "tables", folder_key(folder), "members_clean")
     return materialize(flagged, path)
 
 

@@ -6,21 +6,19 @@ and input folder, so a rerun resumes where the last run stopped.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from kvarn.session import work_path
+from kvarn.session import folder_key, work_path
 from kvarn.sources.tables import Tables, table_path
 from kvarn.streaming import jobs
 
 
 # Bump when the layout of a job's state changes, so a new version never resumes old state.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def _work(spark: SparkSession, folder: str, job: str) -> str:
-    return work_path(spark, "streams", STATE_VERSION, os.path.basename(folder.rstrip("/")), job)
+    return work_path(spark, "streams", STATE_VERSION, folder_key(folder), job)
 
 
 def rating_stats_stream(spark: SparkSession, folder: str) -> DataFrame:

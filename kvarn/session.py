@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from hashlib import sha256
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +62,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "kvarn", *parts])
 
 
+def folder_key(folder: str) -> str:
+    """A name for the state that belongs to an input folder: equal only for equal full paths."""
+    path = folder.rstrip("/")
+    return f"{os.path.basename(path) or 'data'}-{sha256(path.encode()).hexdigest()[:16]}"
+
+
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A path below the work root that no other run uses, so results read from it stay readable."""
+    return work_path(spark, *parts, uuid.uuid4().hex)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the checkpoint folder, computing it only once.
 

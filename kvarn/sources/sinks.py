@@ -17,13 +17,10 @@ def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 def read_if_exists(spark, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a table that was never written has no files yet
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-            return None
-        raise
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    there = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    return spark.read.parquet(path) if there else None
 
 
 def register(df: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from kvarn.plans import analysis, bookstore, films, members
 
 
@@ -35,5 +37,8 @@ def test_relational_jobs_stay_in_the_jvm(spark, sf, job):
 
 
 def test_global_positions_use_range_partitions(spark, sf):
-    text = plan_of(members.order_position(spark, sf))
-    assert "rangepartitioning(order_date" in text
+    placed = members.order_position(spark, sf)
+    text = plan_of(placed)
+    # the ranges are checkpointed: each partition holds one range of positions, and there are several
+    ranges = placed.groupBy(F.spark_partition_id().alias("p")).agg(F.min("position").alias("a"), F.max("position").alias("b"), F.count(F.lit(1)).alias("n")).collect()
+    assert len(ranges) > 1 and all(r["b"] - r["a"] + 1 == r["n"] for r in ranges)
