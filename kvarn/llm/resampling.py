@@ -62,7 +62,7 @@ def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Resampler:
-    """The log ratio of each bucket, shared with all tasks, and the log weight of the cut-off."""
+    """The log ratio of each telling bucket, 0 for the others, shared with all tasks, and the log weight of the cut-off."""
 
     ratios: Broadcast
     cut: float = 0.0
@@ -78,8 +78,7 @@ class Resampler:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (part for whole in batches for part in slices(whole, at)):
                 buckets, owner = ngram_buckets(batch.column(at))
-                told = ratios.value[buckets]
-                sums = np.bincount(owner, np.where(told < -TELLING, told, 0), batch.num_rows)
+                sums = np.bincount(owner, ratios.value[buckets], batch.num_rows)
                 weight = sums / np.sqrt(np.maximum(np.bincount(owner, minlength=batch.num_rows) / 2, 1))
                 yield pa.record_batch([*batch.columns, pa.array(weight)], [*kept, "log_weight"])
 
@@ -92,7 +91,7 @@ def fit(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text
 
     Half of ``good``, at most ``LABELLED_ROWS`` rows, fits the target model; the
     other half sets the cut-off.  The counts of a task are summed before they are
-    shuffled; what reaches the driver is one row per bucket.
+    shuffled; what reaches the driver is at most one number per bucket.
     """
     part = F.pmod(F.xxhash64(key), F.lit(2))
     # bounded by LABELLED_ROWS, so it can be sent to every task
@@ -101,7 +100,7 @@ def fit(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in (part for whole in batches for part in slices(whole, 0, size=4_000_000)):
+        for batch in (part for whole in batches for part in slices(whole, 0)):
             buckets, owner = ngram_buckets(batch.column(0))
             raw += np.bincount(buckets, minlength=len(raw))
             target += np.bincount(buckets[batch.column(1).to_numpy(zero_copy_only=False)[owner]], minlength=len(raw))
@@ -111,12 +110,14 @@ def fit(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text
             yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array(raw[some]), pa.array(target[some])], ["bucket", "n_raw", "n_target"])
 
     marked = docs.select(key, text).join(labelled, key, "left")
-    counts = marked.select(text, F.coalesce(F.col("_half") == 0, F.lit(False)).alias("_fit")).mapInArrow(
-        count, "bucket int, n_raw long, n_target long").groupBy("bucket").agg(F.sum("n_raw").alias("r"), F.sum("n_target").alias("t"))
-    rows = counts.toPandas()
-    expected = rows["r"] * (rows["t"].sum() / max(rows["r"].sum(), 1))
+    counts = cut_lineage(marked.select(text, F.coalesce(F.col("_half") == 0, F.lit(False)).alias("_fit")).mapInArrow(
+        count, "bucket int, n_raw long, n_target long").groupBy("bucket").agg(F.sum("n_raw").alias("r"), F.sum("n_target").alias("t")))
+    total = counts.agg(F.sum("r"), F.sum("t")).first()
+    expected = F.col("r") * ((total[1] or 0) / max(total[0] or 0, 1))
+    told = counts.select("bucket", F.log((F.col("t") + PRIOR) / (expected + PRIOR)).cast("float").alias("ratio")).where(F.col("ratio") < -TELLING)
     ratios = np.zeros(1 << BUCKET_BITS, np.float32)
-    ratios[rows["bucket"]] = np.log((rows["t"] + PRIOR) / (expected + PRIOR))
+    for batch in told.toArrow().to_batches():
+        ratios[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
     model = Resampler(docs.sparkSession.sparkContext.broadcast(ratios))
     held_out = model.weigh(docs.select(key, text).join(labelled.where("_half = 1"), key, "left_semi").select(text))
     model.cut = held_out.agg(F.percentile_approx("log_weight", F.lit(LOST_SHARE), F.lit(10_000))).first()[0] or 0.0
