@@ -5,14 +5,16 @@ band.  Two similar sets differ in few n-grams, so some segments hold the same on
 in both; these segments' contents are the signatures under which texts meet, and
 every pair that meets is then compared exactly.
 
-What is indexed depends on its cost.  Large sets index a subset of
-``SEGMENTS`` segments, and only segments with several n-grams, which hardly occur
-by chance.  A pair right at the threshold of 0.75 is expected to share 13 to 17 of
-them, and fewer than ``LEAST_COMMON`` with a probability under one in a hundred thousand; texts
-that share just one frequent passage rarely have that many.  Small sets have too few
-segments for that: they index all of them, each also with any one n-gram deleted,
-and by counting, some segment then differs in one n-gram at most.  The lowest bit of
-a signature tells a small set's.
+What is indexed depends on its cost.  Large sets index ``SEGMENTS`` segments, and only
+those with several n-grams, which texts that merely share a frequent passage seldom have
+in common.  A pair right at the threshold of 0.75 shares 12 to 16 of them on average, and
+none with a probability of a few in a million.  Small sets have too few n-grams for that:
+they index all segments, each also with any one n-gram deleted, and by counting, some
+segment then differs in one n-gram at most.
+
+Pairs that meet by chance are told apart before any text is fetched.  Each set keeps the
+parities of its n-gram counts over ``SKETCH`` x 64 cells: two sets differ in at least as many
+n-grams as in cells, so a pair with too many different cells can't be similar.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,12 +32,13 @@ from kvarn.llm.words import mix, powers, slices, split_words, table
 from kvarn.session import cut_lineage
 
 WORD = 5
-#: Segments that a large set indexes.
-SEGMENTS = 96
-#: Signatures that two large sets must have in common to be compared.
-LEAST_COMMON = 3
+#: Segments that a large set indexes, and the n-grams that one must hold.
+SEGMENTS = 80
+FULL = 3
 #: Below this size the one-deletion neighbourhoods of all segments are indexed.
-SMALL = 96
+SMALL = 48
+#: Numbers of 64 bits that hold a set's parities.
+SKETCH = 8
 #: Classes of row keys sent to all tasks when texts are looked up: a fixed bound.
 KEY_CLASSES = 1 << 20
 
@@ -72,7 +75,8 @@ def shingles(texts: pa.Array, words: int = WORD) -> tuple[np.ndarray, np.ndarray
 def _sums(values: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     """Sums modulo 2 ** 64 per text, for values in order of text."""
     ends = np.cumsum(np.bincount(owner, minlength=texts))
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.uint64)]).astype(np.uint64)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, dtype=np.uint64, out=total[1:])
     return total[ends] - total[np.concatenate([[0], ends[:-1]])]
 
 
@@ -81,6 +85,20 @@ def set_ids(grams: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarra
     return mix(_sums(mix(grams), owner, texts)), mix(_sums(mix(grams ^ np.uint64(0xA5A5A5A5A5A5A5A5)), owner, texts))
 
 
+def parities(grams: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """Per set, ``SKETCH`` numbers whose bits tell whether an odd count of its n-grams falls in each cell."""
+    cells = 64 * SKETCH
+    place = owner * cells + (mix(grams ^ np.uint64(0x5C5C5C5C5C5C5C5C)) % np.uint64(cells)).astype(np.int64)
+    odd = np.bincount(place, minlength=texts * cells).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(texts, SKETCH)
+
+
+def _may_be_similar(percent: int, one: str, other: str) -> Column:
+    """Whether the parities of two sets, the structs ``one`` and ``other``, allow their overlap to reach ``percent``."""
+    differ = sum(F.bit_count(F.col(f"{one}.p{i}").bitwiseXOR(F.col(f"{other}.p{i}"))) for i in range(SKETCH))
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"{one}.n") + F.col(f"{other}.n"))
+
+
 def signatures(grams: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures under which the sets can meet, and the text of each.
 
@@ -88,45 +106,55 @@ def signatures(grams: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.nda
     segments of its own band, and those of the next band if it can have a partner there.
     """
     sizes = np.bincount(owner, minlength=texts)
-    signs, holders = [], []
+    signs, holders = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     own = np.maximum(np.floor(np.log2(np.maximum(sizes, 1) / 3)), -2).astype(np.int64)
     for band in range(int(own.min(initial=0)), int(own.max(initial=0)) + 2):
         low = 3 * 2.0 ** band
         joins = (sizes > 0) & ((own == band) | ((own == band - 1) & (sizes >= 0.75 * low)))
         held = joins[owner]
-        if not held.any():
-            continue
-        gram, text = grams[held], owner[held]
-        small = low < SMALL
-        begun = len(signs)
-        least = 1 if small else 2 if low < 2 * SMALL else 3
-        count = int(0.29 * low) + 2 if small else int(low / (1.33 if least == 2 else 2.5))
-        segment = ((mix(gram + np.uint64(band + 77)) >> np.uint64(32)) % np.uint64(count)).astype(np.int64)
-        if not small:
-            used = segment < SEGMENTS
-            gram, text, segment = gram[used], text[used], segment[used]
-        order = np.argsort(text * count + segment, kind="stable")
-        gram, place = gram[order], (text * count + segment)[order]
-        if not len(gram):
-            continue
-        first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        held_by = np.diff(np.append(first, len(place)))
-        content, place = np.add.reduceat(mix(gram), first), place[first]
-        salt = (place % count + count * np.int64(band + 3)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        full = held_by >= least
-        signs.append(mix(content[full] ^ mix(salt[full])))
-        holders.append(place[full] // count)
-        if small:
-            rest = np.repeat(content, held_by) - mix(gram)
-            many = np.repeat(held_by, held_by) > 1
-            signs.append(mix(rest ^ mix(np.repeat(salt, held_by)))[many])
-            holders.append((np.repeat(place, held_by) // count)[many])
-            if low < 16:  # so small a set can lie in one segment: its n-grams are signatures as well
-                signs.append(mix(gram + np.uint64(band + 1000)))
-                holders.append(np.repeat(place, held_by) // count)
-        signs[begun:] = [(s & ~np.uint64(1)) | np.uint64(small) for s in signs[begun:]]
-    if not signs:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        if held.any():
+            # the texts of a band are numbered anew, so that tables over texts and segments stay small
+            number = np.cumsum(joins) - 1
+            found = (_small_signatures if low < SMALL else _large_signatures)(grams[held], number[owner[held]], int(joins.sum()), band, low)
+            signs.append(found[0])
+            holders.append(np.flatnonzero(joins)[found[1]])
+    return np.concatenate(signs), np.concatenate(holders)
+
+
+def _large_signatures(gram: np.ndarray, text: np.ndarray, texts: int, band: int, low: float) -> tuple[np.ndarray, np.ndarray]:
+    """The contents of ``SEGMENTS`` segments, from as many partitions of the universe as that takes."""
+    count = int(low / 3)
+    signs, holders = [], []
+    for partition in range(-(-SEGMENTS // count)):
+        segment = ((mix(gram + np.uint64(1000 * partition + band + 77)) >> np.uint64(32)) % np.uint64(count)).astype(np.int64)
+        used = min(count, SEGMENTS - partition * count)
+        place = (text * used + segment)[segment < used]
+        content = np.zeros(texts * used, np.uint64)
+        np.add.at(content, place, mix(gram[segment < used]))
+        full = np.flatnonzero(np.bincount(place, minlength=texts * used) >= FULL)
+        salt = (full % used + partition * count + (band + 3) * 100_000).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        signs.append(mix(content[full] ^ mix(salt)))
+        holders.append(full // used)
+    return np.concatenate(signs), np.concatenate(holders)
+
+
+def _small_signatures(gram: np.ndarray, text: np.ndarray, texts: int, band: int, low: float) -> tuple[np.ndarray, np.ndarray]:
+    """The contents of all segments, whole and with any one n-gram deleted."""
+    count = int(0.29 * low) + 2
+    segment = ((mix(gram + np.uint64(band + 77)) >> np.uint64(32)) % np.uint64(count)).astype(np.int64)
+    order = np.argsort(text * count + segment, kind="stable")
+    gram, place = gram[order], (text * count + segment)[order]
+    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+    held_by = np.diff(np.append(first, len(place)))
+    content, place = np.add.reduceat(mix(gram), first), place[first]
+    salt = mix((place % count + count * np.int64(band + 3)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    rest = np.repeat(content, held_by) - mix(gram)
+    many = np.repeat(held_by, held_by) > 1
+    signs = [mix(content ^ salt), mix(rest ^ np.repeat(salt, held_by))[many]]
+    holders = [place // count, (np.repeat(place, held_by) // count)[many]]
+    if low < 16:  # so small a set can lie in one segment: its n-grams are signatures as well
+        signs.append(mix(gram + np.uint64(band + 1000)))
+        holders.append(np.repeat(place, held_by) // count)
     return np.concatenate(signs), np.concatenate(holders)
 
 
@@ -169,13 +197,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
     key_type = docs.schema[key]
     source = docs.select(key, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
 
+    cells = [f"p{i}" for i in range(SKETCH)]
+    described = T.StructType([key_type, *[T.StructField(n, T.LongType()) for n in ("n_shingles", "id", "id2", *cells)]])
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 1):
                 grams, owner = shingles(batch.column(1))
                 one, two = set_ids(grams, owner, batch.num_rows)
                 size = np.bincount(owner, minlength=batch.num_rows)
-                yield pa.record_batch([batch.column(0), pa.array(size), _signed(one), _signed(two)], [key, "n_shingles", "id", "id2"])
+                yield pa.record_batch([batch.column(0), pa.array(size), _signed(one), _signed(two),
+                                       *map(pa.array, parities(grams, owner, batch.num_rows).T.copy())], described.names)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -188,15 +220,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
                 signs, holders = signatures(grams[first[owner]], owner[first[owner]], batch.num_rows)
                 yield pa.record_batch([_signed(signs), _signed(one[holders])], ["signature", "id"])
 
-    described = T.StructType([key_type, *[T.StructField(n, T.LongType()) for n in ("n_shingles", "id", "id2")]])
     sets = cut_lineage(source.mapInArrow(describe, described))
-    classes = sets.where("n_shingles > 0").groupBy("id", "id2").agg(F.min(key).alias("first"))
+    sketch = F.struct(F.col("n_shingles").alias("n"), *cells)
+    classes = cut_lineage(sets.where("n_shingles > 0").groupBy("id", "id2").agg(F.min(key).alias("first"), F.first(sketch).alias("sketch")))
+    # equal ids lie side by side, so a row is of use only if a neighbour's id differs
+    near = Window.partitionBy("signature").orderBy("id")
     signed = source.mapInArrow(index, "signature long, id long")
-    shared = signed.groupBy("signature").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("rows")).where("low != high")
-    met = cut_lineage(signed.join(shared.select("signature", "rows"), "signature").distinct())
+    beside = signed.select("signature", "id", F.lag("id").over(near).alias("before"), F.lead("id").over(near).alias("after"))
+    met = cut_lineage(beside.where("before != id or after != id").select("signature", "id").distinct())
     # of a text and its many variants, the text itself has the most signatures in common with others
-    common = met.groupBy("id").agg(F.sum("rows").alias("common"))
+    shared = met.groupBy("signature").agg(F.count(F.lit(1)).alias("rows"))
+    common = met.join(shared, "signature").groupBy("id").agg(F.sum("rows").alias("common"))
     hub = met.join(common, "id").groupBy("signature").agg(F.max_by("id", F.struct("common", "id")).alias("hub"))
+    sketches = classes.select("id", "sketch").dropDuplicates(["id"])
 
     def texts_of(pairs: DataFrame) -> DataFrame:
         """One text for each set id in ``pairs``."""
@@ -207,17 +243,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
         return cut_lineage(likely.join(wanted, likely[key] == wanted["_first"]).select("id", "text").dropDuplicates(["id"]))
 
     starred = met.join(hub, "signature").where("id != hub")
-    hubs = cut_lineage(starred.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+    hubs = starred.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    hubs = hubs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("one")), "a")
+    hubs = hubs.join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("other")), "b")
+    hubs = cut_lineage(hubs.where(_may_be_similar(percent, "one", "other")).select("a", "b"))
     links = cut_lineage(similar_pairs(hubs, texts_of(hubs), percent))
     groups = connected_components(links)
 
     placed = met.join(groups.withColumnRenamed("node", "id"), "id", "left").select("signature", "id", F.coalesce("component", "id").alias("group"))
     split = placed.groupBy("signature").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h").select("signature")
-    apart = placed.join(split, "signature")
-    pairs = apart.select("signature", F.col("id").alias("a"), F.col("group").alias("g")).join(
-        apart.select("signature", F.col("id").alias("b"), F.col("group").alias("h")), "signature").where("a < b and g != h")
-    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"), F.max(F.col("signature").bitwiseAND(F.lit(1))).alias("small"))
-    likely = counted.where((F.col("common") >= LEAST_COMMON) | (F.col("small") == 1)).select("a", "b")
+    apart = cut_lineage(placed.join(split, "signature").join(sketches, "id"))
+    pairs = apart.select("signature", F.col("id").alias("a"), F.col("group").alias("g"), F.col("sketch").alias("one")).join(
+        apart.select("signature", F.col("id").alias("b"), F.col("group").alias("h"), F.col("sketch").alias("other")), "signature")
+    likely = pairs.where("a < b and g != h").where(_may_be_similar(percent, "one", "other")).select("a", "b").distinct()
     pairs = cut_lineage(likely.join(hubs, ["a", "b"], "left_anti"))
     more = cut_lineage(similar_pairs(pairs, texts_of(pairs), percent))
     groups = groups if more.isEmpty() else connected_components(links.union(more))
