@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +60,26 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_equal_sets_have_equal_ids_in_any_batch():
+    texts = [" ".join(f"w{i * k}" for i in range(40 + k)) for k in range(1, 30)]
+
+    def ids(batch):
+        one, two = jaccard_join.set_ids(*jaccard_join.shingles(pa.array(batch)), len(batch))
+        return list(zip(one.tolist(), two.tolist()))
+
+    alone = [ids([text])[0] for text in texts]
+    assert ids(texts) == alone and ids(texts[::-1]) == alone[::-1]
+    assert len(set(alone)) == len(texts)
+
+
+def test_parities_never_part_similar_sets():
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[:n]) for n in (12, 30, 100, 399)]
+    changed = [text + " more" for text in texts]
+    one, other = (jaccard_join.parities(*jaccard_join.shingles(pa.array(t)), len(t)) for t in (texts, changed))
+    assert (np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=1) <= 1).all()
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     pick, rows = random.Random(5), []
     while len(rows) < 500:
