@@ -3,25 +3,23 @@
 Vectors are long tables ``(id, feature, weight)``.  The similarity search
 scores *signatures* (distinct vectors) rather than films, so films that share a
 vector are scored once, and each signature contributes only its ``n + 1``
-smallest ids as candidates.  Signature scores are exact: candidate
-signatures are broadcast in blocks whose dense matrix fits a checked
-byte budget (one block for most catalogues); each task scores its seed
-signatures against a block with one matrix product and keeps only the best
-``n + 1`` per seed, so no pair is ever emitted as a row.
+smallest ids as candidates.  Signature scores are exact: seeds and candidates are
+cut into blocks, and a task scores one block of each with matrix products and keeps
+only the best ``n + 1`` per seed, so no pair is ever emitted as a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kvarn.functions.text import before_first, normalize_text
-from kvarn.operators.relational import concat_distinct_in_order, top_per_group, with_position
+from kvarn.operators.blocks import score_blocks, smallest_per_row
+from kvarn.operators.relational import concat_distinct_in_order, top_per_group
 from kvarn.operators.stats import exact_quantiles
 from kvarn.session import cut_lineage
 
@@ -182,8 +180,8 @@ def weighted_rating(stats: DataFrame, q: float = 0.9) -> DataFrame:
 SCORE_PLACES = 9
 
 
-def _signatures(vectors: DataFrame, id_col: str, feature: str):
-    """Map each vector to a signature id (the smallest id holding that exact vector)."""
+def _signatures(vectors: DataFrame, id_col: str, feature: str) -> tuple[DataFrame, DataFrame]:
+    """The signature of each item (the smallest id holding that exact vector), and the vector of each signature."""
     # Floating-point sums may differ between two evaluations of the same lineage, so the
     # vectors are checkpointed once before they are grouped and joined back by value.
     per_item = cut_lineage(vectors.filter(F.col("weight") != 0).groupBy(id_col).agg(
@@ -192,130 +190,70 @@ def _signatures(vectors: DataFrame, id_col: str, feature: str):
     sig_of_vec = per_item.groupBy("_vec").agg(F.min(id_col).alias("sig"))
     # everything below groups the stored vectors exactly, so it recomputes deterministically
     item_sig = per_item.join(sig_of_vec, "_vec").select(id_col, "sig")
-    sig_vectors = sig_of_vec.select("sig", F.explode("_vec").alias("_e")).select(
-        "sig", F.col("_e.f").alias("f"), F.col("_e.w").alias("w")
-    )
-    return item_sig, sig_vectors
+    return item_sig, sig_of_vec.select("sig", F.col("_vec.f").alias("feats"), F.col("_vec.w").alias("weights"))
 
 
-def _block_scores(seeds: DataFrame, block: pd.DataFrame, index: dict, n_keep: int) -> DataFrame:
-    """Best ``n_keep`` signatures of one candidate block for every seed signature.
+def _best_of_block(keep: int, slice_bytes: int = 32 << 20):
+    """Scores the seeds of one block against its candidates and keeps the best ``keep`` of each."""
 
-    ``seeds`` holds (sig, feats, weights) per seed signature; ``block`` the
-    candidate triplets (sig, min_id, f, w), small enough to broadcast.  Each
-    task expands its seeds and the block to dense unit rows, scores them with
-    one matrix product and keeps the best ``n_keep`` per seed.
-    """
-    spark = seeds.sparkSession
-    cands = block[["sig", "min_id"]].drop_duplicates().sort_values("sig").reset_index(drop=True)
-    pos = {s: i for i, s in enumerate(cands["sig"].tolist())}
-    triplets = (block["sig"].map(pos).to_numpy(), block["f"].map(index).to_numpy(), block["w"].to_numpy())
-    shared = spark.sparkContext.broadcast((cands["sig"].to_numpy(), cands["min_id"].to_numpy(), triplets, index))
-
-    def unit(mat: np.ndarray) -> np.ndarray:
-        norms = np.linalg.norm(mat, axis=1)
-        norms[norms == 0] = 1.0
-        return mat / norms[:, None]
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sig_ids, min_ids, (r, c, w), idx = shared.value
-        width = len(idx)
-        cand = np.zeros((len(sig_ids), width))
-        cand[r, c] = w
-        cand = unit(cand)
-        k = min(n_keep, len(sig_ids))
-        lookup = {s: i for i, s in enumerate(sig_ids.tolist())}
-        for batch in batches:
-            if batch.empty:
-                continue
-            if "feats" in batch:
-                seed = np.zeros((len(batch), width))
-                for row, (feats, weights) in enumerate(zip(batch["feats"], batch["weights"])):
-                    seed[row, [idx[f] for f in feats]] = weights
-                seed = unit(seed)
-            else:
-                # every seed is a candidate of this (only) block: reuse its broadcast row
-                seed = cand[[lookup[s] for s in batch["sig"]]]
-            scores = seed @ cand.T
-            rounded = np.round(scores, SCORE_PLACES)
-            # per row: highest rounded score first, then the smaller first id
-            order = np.lexsort((np.broadcast_to(min_ids, rounded.shape), -rounded), axis=1)[:, :k]
-            yield pd.DataFrame({"sig_a": np.repeat(batch["sig"].to_numpy(), k), "sig_b": sig_ids[order].ravel(),
-                                "score": np.take_along_axis(scores, order, axis=1).ravel()})
-
-    schema = T.StructType([T.StructField("sig_a", T.LongType()), T.StructField("sig_b", T.LongType()),
-                           T.StructField("score", T.DoubleType())])
-    return seeds.mapInPandas(score, schema)
-
-
-def _signature_candidates(sig_vectors: DataFrame, sig_keys: DataFrame, n_keep: int, features: list,
-                          budget_bytes: int) -> DataFrame:
-    """Best ``n_keep`` candidate signatures per seed signature, exact, in broadcast blocks.
-
-    Candidate signatures are split into consecutive blocks whose dense matrix
-    fits ``budget_bytes``; each block is broadcast once and every seed is
-    scored against it, keeping ``n_keep`` per seed and block, so no pair is ever
-    emitted as a row.  A per-seed window merges the block lists.
-    """
-    spark = sig_vectors.sparkSession
-    index = {f: i for i, f in enumerate(features)}
-    per_block = max(1, budget_bytes // max(1, len(features) * 8))
-    n_sigs = sig_keys.count()
-    # the scoring runs in Python tasks: one partition per core is enough
-    parts = spark.sparkContext.defaultParallelism
-    keyed = sig_vectors.join(sig_keys, "sig")
-    n_blocks = -(-n_sigs // per_block)
-    if n_blocks == 1:
-        seeds = sig_keys.select("sig").repartition(parts)
-    else:
-        # seeds carry their own sparse vectors; the candidate side comes block by block
-        seeds = cut_lineage(sig_vectors.groupBy("sig").agg(
-            F.collect_list("f").alias("feats"), F.collect_list("w").alias("weights")).repartition(parts))
-        placed = with_position(sig_keys.select("sig"), [F.col("sig").asc()], "_pos")
-        keyed = cut_lineage(keyed.join(placed.withColumn("_blk", F.floor(F.col("_pos") / per_block)), "sig"))
-    partials = None
-    for b in range(n_blocks):
-        rows = keyed if n_blocks == 1 else keyed.filter(F.col("_blk") == b)
-        block = rows.select("sig", "min_id", "f", "w").toPandas()
-        part = _block_scores(seeds, block, index, n_keep)
-        partials = part if partials is None else partials.unionByName(part)
-    if n_blocks == 1:
-        return partials
-    merged = partials.join(sig_keys.select(F.col("sig").alias("sig_b"), "min_id"), "sig_b")
-    order = [F.round("score", SCORE_PLACES).desc(), F.col("min_id").asc()]
-    return top_per_group(merged, ["sig_a"], order, n_keep, "_r").select("sig_a", "sig_b", "score")
+    def unit(rows: pd.DataFrame, places: np.ndarray, width: int) -> np.ndarray:
+        mat = np.zeros((len(rows), width))
+        mat[np.repeat(np.arange(len(rows)), rows["weights"].map(len)), places] = np.concatenate(rows["weights"].to_numpy())
+        return mat / np.linalg.norm(mat, axis=1)[:, None]
+
+    def score(seeds: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"sig_a": np.zeros(0, np.int64), "sig_b": np.zeros(0, np.int64), "score": np.zeros(0)})]
+        if len(seeds) and len(cands):
+            places, features = pd.factorize(np.concatenate([*cands["feats"], *seeds["feats"]]))
+            split, width = cands["feats"].map(len).sum(), len(features)
+            cand, sigs = unit(cands, places[:split], width), cands["sig"].to_numpy()
+            ends = split + np.concatenate([[0], seeds["feats"].map(len).cumsum()])
+            step = max(1, slice_bytes // (8 * max(width, len(cands))))
+            for at in range(0, len(seeds), step):
+                some = seeds.iloc[at:at + step]
+                scores = unit(some, places[ends[at]:ends[at + len(some)]], width) @ cand.T
+                rounded = np.round(scores, SCORE_PLACES)
+                row, column = smallest_per_row(np.where(rounded > 0, -rounded, np.inf), sigs, keep)
+                found.append(pd.DataFrame({"sig_a": some["sig"].to_numpy()[row], "sig_b": sigs[column], "score": scores[row, column]}))
+        return pd.concat(found, ignore_index=True)
+
+    return score
 
 
 def cosine_top_n(vectors: DataFrame, catalogue: DataFrame, id_col: str, feature: str, n: int = 10,
-                 dense_budget_bytes: int = 256 << 20) -> DataFrame:
-    """For every item of ``catalogue``, the ``n`` most cosine-similar other items.
+                 dense_budget_bytes: int = 64 << 20, seeds: DataFrame | None = None) -> DataFrame:
+    """The ``n`` most cosine-similar other items of each item in ``seeds``, by default of the whole ``catalogue``.
 
-    Ranking is by similarity rounded to 9 places, then smaller id; the seed is
+    Weights are not negative.  Ranking is by similarity rounded to 9 places, then smaller id; the seed is
     excluded by id; items without a vector have similarity 0 with everyone, so
-    zero-similarity items fill short lists.  Output: seed_id, rank, <id_col>, similarity.
+    zero-similarity items fill short lists.  ``seeds`` are rows with ``id_col``; those
+    outside the catalogue have no list.  A task's block of candidates takes at most
+    ``dense_budget_bytes``.  Output: seed_id, rank, <id_col>, similarity.
     """
-    spark = vectors.sparkSession
-    n_items = catalogue.select(id_col).distinct()
-    n_eff = F.least(F.lit(n), n_items.agg(F.count(F.lit(1))).scalar() - 1)
+    items = catalogue.select(id_col).distinct()
+    wanted = items if seeds is None else items.join(seeds, id_col, "left_semi")
+    n_eff = F.least(F.lit(n), items.agg(F.count(F.lit(1))).scalar() - 1)
     keep = n + 1
-    item_sig, sig_vectors = _signatures(vectors.join(n_items, id_col, "left_semi"), id_col, feature)
-    # smallest n + 1 ids of every signature (a per-group limit, never a whole group)
-    members = top_per_group(item_sig, ["sig"], [F.col(id_col).asc()], keep, "_r").select("sig", id_col)
-    sig_keys = members.groupBy("sig").agg(F.min(id_col).alias("min_id"))
+    item_sig, sig_vectors = _signatures(vectors.join(items, id_col, "left_semi"), id_col, feature)
+    seed_sigs = wanted.join(item_sig, id_col, "left").select(
+        F.col(id_col).alias("seed_id"), F.coalesce("sig", F.lit(-1).cast("long")).alias("sig_a")
+    )
+    if seeds is not None:
+        seed_sigs = cut_lineage(seed_sigs)
+    asked = sig_vectors if seeds is None else sig_vectors.join(seed_sigs.select(F.col("sig_a").alias("sig")), "sig", "left_semi")
 
-    # the feature vocabulary is bounded (vocabulary cap plus genres), so it is read once
-    features = sorted(r[0] for r in sig_vectors.select("f").distinct().collect())
-    if features:
-        best = _signature_candidates(sig_vectors, sig_keys, keep, features, dense_budget_bytes)
-    else:
-        best = spark.createDataFrame([], "sig_a long, sig_b long, score double")
+    n_sigs, width = sig_vectors.select("sig", F.explode("feats").alias("f")).agg(F.count_distinct("sig"), F.count_distinct("f")).first()
+    most = max(1, dense_budget_bytes // (8 * max(width, 1)))
+    n_asked = n_sigs if seeds is None else asked.count()
+    best = score_blocks(asked, sig_vectors, (n_asked, n_sigs), most, _best_of_block(keep), "sig_a long, sig_b long, score double")
+    order = [F.round("score", SCORE_PLACES).desc(), F.col("sig_b").asc()]
+    best = top_per_group(best, ["sig_a"], order, keep, "_r").drop("_r")
 
-    positive = best.join(members.withColumnRenamed("sig", "sig_b"), "sig_b").select("sig_a", id_col, "score")
+    # smallest n + 1 ids of every signature (a per-group limit, never a whole group)
+    members = top_per_group(item_sig, ["sig"], [F.col(id_col).asc()], keep, "_r").select(F.col("sig").alias("sig_b"), id_col)
+    positive = best.join(members, "sig_b").select("sig_a", id_col, "score")
     # zero-similarity fill: the n + 1 smallest ids of the whole catalogue (a bounded scalar subquery)
-    seed_sigs = n_items.join(item_sig, id_col, "left").select(
-        F.col(id_col).alias("seed_id"), F.coalesce("sig", F.lit(-1).cast("long")).alias("sig_a")
-    )
-    smallest_ids = n_items.orderBy(id_col).limit(keep).agg(F.collect_list(id_col)).scalar()
+    smallest_ids = items.orderBy(id_col).limit(keep).agg(F.collect_list(id_col)).scalar()
     fill = seed_sigs.select("sig_a").distinct().select(
         "sig_a", F.explode(smallest_ids).alias(id_col), F.lit(0.0).alias("score")
     )

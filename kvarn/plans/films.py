@@ -202,22 +202,40 @@ def recommend_hybrid(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFr
     return out.select("seed_id", "rank", "movie_id", "title", "similarity", "weighted_rating")
 
 
+#: Where movie_feature_build stores the vectors of each recommendation mode, and their feature column.
+STORED_VECTORS = {"genre": ("genre_vectors", "genre"), "tags": ("tag_vectors", "term"), "hybrid": ("hybrid_vectors", "feature")}
+
+
+def _features_path(spark: SparkSession, folder: str) -> str:
+    return work_path(spark, "features", folder_key(folder))
+
+
 def recommend_titles(spark: SparkSession, folder: str, searches: DataFrame, mode: str = "hybrid",
-                     n: int = TOP_N) -> DataFrame:
-    """Resolve each search and return that film's recommendations; one schema for every mode."""
+                     n: int = TOP_N, stored: bool = False) -> DataFrame:
+    """Resolve each search and return that film's recommendations; one schema for every mode.
+
+    Only the films found are compared with the catalogue.  With ``stored``, vectors
+    and ratings are read from the tables that movie_feature_build left, so a request
+    computes no features.
+    """
+    if mode not in STORED_VECTORS:
+        raise ValueError(f"unknown recommendation mode: {mode!r}")
     t = Tables(spark, folder)
+    table, feature = STORED_VECTORS[mode]
+    if stored:
+        vectors, rated = (spark.read.parquet(f"{_features_path(spark, folder)}/{name}") for name in (table, "weighted_ratings"))
+    else:
+        vectors = {"genre": lambda: genre_units(t.movies), "tags": lambda: tag_vectors(t.movies, t.movie_tags),
+                   "hybrid": lambda: hybrid_vectors(t.movies, t.movie_tags)}[mode]()
+        rated = R.weighted_rating(R.rating_stats(t.movie_ratings))
+    resolved = cut_lineage(R.resolve_titles(t.movies, searches).filter(F.col("status") == "resolved").select("search", "movie_id"))
+    top = R.cosine_top_n(vectors, t.movies, "movie_id", feature, n, seeds=resolved)
     if mode == "hybrid":
-        recs = hybrid_recommendations(t.movies, t.movie_tags, t.movie_ratings, n)
-    elif mode in ("genre", "tags"):
-        base = similar_by_genre(spark, folder, n) if mode == "genre" else similar_by_tags(spark, folder, n)
-        rated = R.weighted_rating(R.rating_stats(t.movie_ratings)).select("movie_id", "weighted_rating")
-        recs = base.join(rated, "movie_id", "left")
+        recs = R.rerank_by_rating(top, rated, "movie_id")
     else:
-        raise ValueError(f"unknown recommendation mode: {mode!r}")
-    resolved = R.resolve_titles(t.movies, searches).filter(F.col("status") == "resolved").select(
-        "search", F.col("movie_id").alias("seed_id")
-    )
-    return resolved.join(recs, "seed_id").select("search", "rank", "movie_id", "title", "similarity", "weighted_rating")
+        recs = top.join(rated.select("movie_id", "weighted_rating"), "movie_id", "left")
+    found = resolved.withColumnRenamed("movie_id", "seed_id").join(_with_titles(recs, t.movies), "seed_id")
+    return found.select("search", "rank", "movie_id", "title", "similarity", "weighted_rating")
 
 
 def movie_feature_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +247,7 @@ def movie_feature_build(spark: SparkSession, folder: str) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
 
     t = Tables(spark, folder)
-    base = work_path(spark, "features", folder_key(folder))
+    base = _features_path(spark, folder)
     # independent tables are written side by side; the blend starts from the stored vectors
     with ThreadPoolExecutor(max_workers=3) as pool:
         tags_job = pool.submit(lambda: materialize(tag_vectors(t.movies, t.movie_tags), f"{base}/tag_vectors"))

@@ -81,3 +81,25 @@ def test_feature_build_writes_the_four_tables(spark, sf):
     }
     again = {r["tbl"]: r["row_count"] for r in films.movie_feature_build(spark, sf).collect()}
     assert again == out
+
+
+@pytest.mark.parametrize("mode", ["genre", "tags", "hybrid"])
+def test_stored_features_give_the_same_recommendations(spark, mode):
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    films.movie_feature_build(spark, folder)
+    movies = spark.read.parquet(f"{folder}/movies.parquet")
+    searches = movies.select(R.search_text(F.col("title")).alias("search")).distinct().orderBy("search").limit(40)
+
+    def rows(stored):
+        found = films.recommend_titles(spark, folder, searches, mode, 5, stored)
+        return sorted((r.search, r.rank, r.movie_id, round(r.similarity, 8), round(r.weighted_rating or 0, 8)) for r in found.collect())
+
+    fresh = rows(False)
+    assert fresh and fresh == rows(True)
+
+
+def test_unknown_mode_is_refused(spark):
+    with pytest.raises(ValueError, match="unknown recommendation mode"):
+        films.recommend_titles(spark, "unused", None, "plot")

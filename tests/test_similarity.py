@@ -68,3 +68,15 @@ def test_handmade_catalogue(spark):
     seed5 = out[out.seed_id == 5].sort_values("rank")
     assert list(seed5.movie_id) == [1, 2, 3]
     assert np.allclose(seed5.similarity, 0.0)
+
+
+def test_lists_of_chosen_items_equal_those_of_the_whole_catalogue(spark):
+    from tests.conftest import data_dir
+
+    t = Tables(spark, data_dir("sf0.001"))
+    vectors = films.genre_counts(t.movies)
+    everything = R.cosine_top_n(vectors, t.movies, "movie_id", "genre", 5)
+    chosen = spark.createDataFrame([(1,), (7,), (7,), (-4,)], "movie_id long")
+    got = R.cosine_top_n(vectors, t.movies, "movie_id", "genre", 5, seeds=chosen)
+    want = everything.where("seed_id in (1, 7)")
+    assert want.count() == 10 and sorted(got.collect()) == sorted(want.collect())
