@@ -106,3 +106,30 @@ def test_design_correlations_match_numpy(spark, sf):
         else:
             want = np.corrcoef(cols[a], cols[b])[0, 1]
             assert r["r"] == pytest.approx(want, abs=1e-9)
+
+
+def test_held_out_books_and_residuals_match_numpy(spark):
+    from kvarn.plans import analysis
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.1")
+    books = Tables(spark, folder).books.toPandas()
+    books = books[books["language"].notna() & books["pub_year"].notna()]
+    used = books[books["price"].notna()]
+
+    def design(rows, levels):
+        return np.column_stack([np.ones(len(rows)), rows["pub_year"].astype(float), *[(rows["language"] == lv).astype(float) for lv in levels[1:]]])
+
+    def predicted(fitted, rows):
+        levels = sorted(fitted["language"].unique())
+        coef, *_ = np.linalg.lstsq(design(fitted, levels), fitted["price"].astype(float).to_numpy(), rcond=None)
+        return design(rows, levels) @ coef
+
+    later = books[books["pub_year"] > 2015]
+    for got, isbns, want in (
+            (analysis.ols_holdout_predict(spark, folder), later["isbn"], predicted(used[used["pub_year"] <= 2015], later)),
+            (analysis.ols_residuals(spark, folder), used["isbn"], used["price"].astype(float) - predicted(used, used))):
+        found = sorted(map(tuple, got.collect()))
+        wanted = sorted(zip(isbns, want))
+        assert [f[0] for f in found] == [w[0] for w in wanted]
+        assert np.allclose([f[1] for f in found], [w[1] for w in wanted], rtol=1e-6, atol=1e-5)
