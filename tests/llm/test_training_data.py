@@ -155,12 +155,18 @@ def test_lines_equal_a_comparison_of_all_lines(spark, edits):
     def stays(key, line):
         line = line.strip(" ")
         return len(line) < 30 or first[line] == key and not any(
-            (first[m], m) < (key, line) and distance(m, line) <= edits for m in first if m != line)
+            first[m] < key and distance(m, line) <= edits for m in first if m != line)
 
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs_of(spark, rows), edits).collect()}
     assert got == {k: t and "\n".join(x for x in t.split("\n") if stays(k, x)) for k, t in rows}
 
 
+def test_near_lines_of_one_document_stay(spark):
+    steps = "\n".join(f"Step {i}: turn the handle until it clicks." for i in range(1, 6))
+    docs = docs_of(spark, [(1, steps), (2, "Step 7: turn the handle until it clicks.\nnew"), (None, "Step 8: turn the handle until it clicks.")])
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: steps, 2: "new", None: ""}
+
+
 def test_benchmark_passages_and_their_places(spark):
     words = [f"b{i}" for i in range(20)]
     items = spark.createDataFrame([(1, " ".join(words)), (2, "two Words"), (3, None), (4, "...")], "item_id long, text string")
