@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kvarn.session import cut_lineage
 
-#: Lines with fewer characters are headings, list marks and the like, and stay.
+#: In lines with fewer characters one edit makes another heading, date or number, so only exact repeats of them go.
 LEAST_CHARS = 30
 #: Segments of a line whose variants are told apart, for one edit.
 FINE_PARTS = 16
@@ -80,7 +80,7 @@ def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Each different line of a document that can be removed, without the blanks around it, and its hashes ``a``, ``b``."""
     trimmed = F.transform(F.split(text, "\n"), lambda x: F.trim(x))
     lines = docs.select(F.col(key).alias("doc"), F.explode(F.array_distinct(trimmed)).alias("line"))
-    return lines.where(F.length("line") >= LEAST_CHARS).select("doc", "line", F.xxhash64("line").alias("a"), F.hash("line").alias("b"))
+    return lines.where("line != ''").select("doc", "line", F.xxhash64("line").alias("a"), F.hash("line").alias("b"))
 
 
 def near_repeats(docs: DataFrame, firsts: DataFrame, edits: int, key: str, text: str) -> DataFrame:
@@ -99,7 +99,8 @@ def near_repeats(docs: DataFrame, firsts: DataFrame, edits: int, key: str, text:
     of_class = lambda a: F.pmod(a, F.lit(HASH_CLASSES)).alias("class")
     # at most HASH_CLASSES rows; a class may let other lines pass, the join after it does not
     classes = F.broadcast(likely.select(of_class(F.col("a"))).distinct())
-    lines = split_lines(docs, key, text).withColumn("class", of_class(F.col("a"))).join(classes, "class", "left_semi")
+    lines = split_lines(docs, key, text).where(F.length("line") >= LEAST_CHARS)
+    lines = lines.withColumn("class", of_class(F.col("a"))).join(classes, "class", "left_semi")
     once = lines.groupBy("a", "b").agg(F.first("line").alias("line"), F.min("doc").alias("doc")).join(likely, "a", "left_semi")
     texts = cut_lineage(once)
 
@@ -119,14 +120,15 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, key: str = "doc_id", te
     """``docs`` with each repeated line left only in the document with the smallest ``key``, and ``n_dropped``.
 
     A line is also dropped when an earlier document holds one within ``edits``
-    characters of it.  Repeats and near lines inside one document stay, as do lines under
-    ``LEAST_CHARS`` characters, null and empty texts; rows with one key count as
+    characters of it, if both have ``LEAST_CHARS`` characters.  Repeats and near lines
+    inside one document stay, as do blank lines, null and empty texts; rows with one key count as
     one document, and a null key comes after all others.  A column ``n_dropped`` of
     ``docs`` is replaced.  A line found in a third of all documents is counted
     before it is shuffled, and its removal is a join that adaptive execution splits.
     """
     lines = split_lines(docs, key, text)
-    hashed = lines.select("a", "b", "doc", coarse_signatures(F.col("line"), edits).alias("coarse"))
+    coarse = F.when(F.length("line") >= LEAST_CHARS, coarse_signatures(F.col("line"), edits))
+    hashed = lines.select("a", "b", "doc", coarse.alias("coarse"))
     firsts = cut_lineage(hashed.groupBy("a", "b").agg(F.min("doc").alias("first"), F.first("coarse").alias("coarse")))
     near = near_repeats(docs, firsts, edits, key, text).withColumn("near", F.lit(True))
     verdicts = firsts.select("a", "b", "first").join(near, ["a", "b"], "left")
@@ -135,7 +137,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, key: str = "doc_id", te
     lists = dropped.groupBy("doc").agg(F.collect_set("a").alias("_dropped"))
     kept = [c for c in docs.columns if c != "n_dropped"]
     marked = docs.select(*kept).join(lists, docs[key].eqNullSafe(lists["doc"]), "left").drop(lists["doc"])
-    goes = lambda x: F.array_contains("_dropped", F.xxhash64(F.trim(x))) & (F.length(F.trim(x)) >= LEAST_CHARS)
+    goes = lambda x: F.array_contains("_dropped", F.xxhash64(F.trim(x))) & (F.trim(x) != "")
     all_lines = F.split(text, "\n")
     left = F.filter(all_lines, lambda x: ~goes(x))
     changed = F.col("_dropped").isNotNull()

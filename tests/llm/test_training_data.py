@@ -149,13 +149,13 @@ def test_lines_equal_a_comparison_of_all_lines(spark, edits):
     first = {}
     for key, text in rows:
         for line in (text or "").split("\n"):
-            if len(line.strip(" ")) >= 30:
+            if line.strip(" "):
                 first.setdefault(line.strip(" "), key)
 
     def stays(key, line):
         line = line.strip(" ")
-        return len(line) < 30 or first[line] == key and not any(
-            first[m] < key and distance(m, line) <= edits for m in first if m != line)
+        return not line or first[line] == key and not any(
+            first[m] < key and min(len(m), len(line)) >= 30 and distance(m, line) <= edits for m in first if m != line)
 
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs_of(spark, rows), edits).collect()}
     assert got == {k: t and "\n".join(x for x in t.split("\n") if stays(k, x)) for k, t in rows}
@@ -167,6 +167,12 @@ def test_near_lines_of_one_document_stay(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: steps, 2: "new", None: ""}
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    docs = docs_of(spark, [(1, "Share this page\n\nPart 1"), (2, " Share this page\n\nPart 2"), (3, "Share this page")])
+    got = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: ("Share this page\n\nPart 1", 0), 2: ("\nPart 2", 1), 3: ("", 1)}
+
+
 def test_benchmark_passages_and_their_places(spark):
     words = [f"b{i}" for i in range(20)]
     items = spark.createDataFrame([(1, " ".join(words)), (2, "two Words"), (3, None), (4, "...")], "item_id long, text string")
