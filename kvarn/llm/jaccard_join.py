@@ -62,7 +62,7 @@ def shingles(texts: pa.Array, words: int = WORD) -> tuple[np.ndarray, np.ndarray
     size = np.minimum(words, last - place)
     grams = np.zeros(len(hashes), np.uint64)
     weights = powers(words + 1)
-    for i in range(words):
+    for i in range(min(words, len(hashes))):
         # words beyond the end of a short text count as nothing
         grams[:len(hashes) - i] += np.where(i < size[:len(hashes) - i], hashes[i:] * weights[i + 1], np.uint64(0))
     grams, owner = mix(grams + size.astype(np.uint64))[begins], owner[begins]

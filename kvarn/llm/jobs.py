@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvarn.llm.chat_format import format_turns, transcript_digests
@@ -37,15 +37,33 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), SHORT_CONTEXT)
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Training sequences for a byte-level model; texts that differ only in letter case count as copies."""
-    marked = docs.select("doc_id", "source", F.octet_length("text").alias("n_bytes"), F.xxhash64(F.lower("text")).alias("cluster"))
+def _row() -> Column:
+    """Tells rows apart whose ``doc_id`` is missing or used twice."""
+    return F.xxhash64("doc_id", "text")
+
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """The ``group`` of near copies that each ``row`` with words belongs to, whatever the letter case."""
+    texts = docs.select(_row().alias("row"), F.lower("text").alias("text"))
+    groups = near_duplicate_groups(texts, key="row").where("n_shingles > 0")
+    return groups.select("row", F.col("component_id").alias("group")).distinct()
+
+
+def pack_documents(docs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Training sequences for a byte-level model; texts that differ only in letter case count as copies.
+
+    So do the near copies in ``groups``, which documents without near duplicates don't need.
+    """
+    marked = docs.select("doc_id", "source", F.octet_length("text").alias("n_bytes"), F.xxhash64(F.lower("text")).alias("cluster"), _row().alias("row"))
+    if groups is not None:
+        marked = marked.join(groups, "row", "left").withColumn("cluster", F.coalesce("group", "cluster"))
     return pack(marked, SEQUENCE_BYTES, length="n_bytes", rows=docs.count())
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document goes when all are packed into training sequences."""
-    return pack_documents(_table(spark, folder, "documents"))
+    docs = _table(spark, folder, "documents")
+    return pack_documents(docs, near_copies(docs))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kvarn.llm import (chat_format, decontaminate, jaccard_join, license_scan, line_dedup, packing, repeated_spans, resampling,
+from kvarn.llm import (chat_format, decontaminate, jaccard_join, jobs, license_scan, line_dedup, packing, repeated_spans, resampling,
                        token_counts, vantage_search)
 
 DOCS = "doc_id long, text string"
@@ -207,6 +207,15 @@ def test_packing_fits_and_separates(spark):
     assert all(len({d[2] for d in own}) == len(own) and len({d[3] for d in own}) == len(own) for own in held.values())
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    words = [f"word{i}" for i in range(60)]
+    texts = [" ".join([*words[:30], f"changed{i}", *words[31:]]) for i in range(4)] + [" ".join(words).upper(), "another text", ""]
+    rows = [(i if i else None, f"s{i}", text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.sequence for r in jobs.packed_sequences(spark, str(tmp_path)).collect()}
+    assert len(got) == len(rows) and len({got[i] for i in (None, 1, 2, 3, 4)}) == 5
+
+
 def test_nearest_vectors_equal_all_pairs(spark):
     import numpy as np
 
