@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from kvarn.llm.jaccard_join import near_duplicate_groups
 from kvarn.llm.license_scan import scan_licenses
 from kvarn.llm.line_dedup import drop_repeated_lines
 from kvarn.llm.packing import pack
+from kvarn.llm.prefix_trie import prefix_tree
+from kvarn.llm.quality_rules import judge
 from kvarn.llm.repeated_spans import remove_repeats
 from kvarn.llm.resampling import fit, resample
 from kvarn.llm.token_counts import count_tokens
@@ -126,3 +131,38 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier document holds too."""
     return drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the counts it is judged by and whether it is kept among those of its language and source."""
+    found = judge(_table(spark, folder, "documents").select("doc_id", "lang", "source", "text"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken")
+
+
+def _list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digest of each node's conversations, whose pieces come one after the other."""
+    node, so_far = None, None
+    row = lambda: pa.record_batch([[node[0]], [node[1]], [so_far.hexdigest()]], schema=pa.schema(
+        [("conv_id", pa.int64()), ("depth", pa.int64()), ("digest", pa.string())]))
+    for batch in batches:
+        for conv, depth, numbers in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(3)):
+            text = ",".join(map(str, numbers.as_py()))
+            if node == (conv, depth):
+                so_far.update(b",")
+            else:
+                if node:
+                    yield row()
+                node, so_far = (conv, depth), sha256()
+            so_far.update(text.encode())
+    if node:
+        yield row()
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every opening that conversations have, with what reading it once saves and a digest of those that end there."""
+    tree = prefix_tree(turns, conversations)
+    in_order = tree.ends.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "piece")
+    digests = in_order.mapInArrow(_list_digests, "conv_id long, depth long, digest string")
+    return tree.nodes.join(digests, ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
