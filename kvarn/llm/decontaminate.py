@@ -48,16 +48,17 @@ def word_places(text: str) -> np.ndarray:
     return character[edges].reshape(-1, 2)
 
 
-def build_automaton(items: list[tuple[str, str]], window: int) -> ahocorasick.Automaton | None:
+def build_automaton(items: list[tuple[str | None, str]], window: int) -> ahocorasick.Automaton | None:
     """Patterns of (item, normalised text) pairs; a pattern's value is its word count and its items."""
     holders: dict[str, set[str]] = defaultdict(set)
     for item, text in items:
-        parts = text.split()
+        # other white space stands for a byte of a letter here
+        parts = [word for word in text.split(" ") if word]
         for i in range(max(1, len(parts) - window + 1) if parts else 0):
             holders[f" {' '.join(parts[i:i + window])} "].add(item)
     automaton = ahocorasick.Automaton()
     for pattern, found in holders.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, sorted(found)))
+        automaton.add_word(pattern, (pattern.count(" ") - 1, sorted(found, key=lambda item: (item is None, item))))
     if holders:
         automaton.make_automaton()
     return automaton if holders else None

@@ -20,6 +20,8 @@ SHARD_ROWS = 8_192
 LEAF_ROWS = 256
 #: Scores closer than this are compared again by the exact measure.
 ROUNDING = 1e-9
+#: Distances are roots, which turn a rounding error of a score into a much larger one.
+SLACK = 1e-7
 
 
 class VantageTree:
@@ -64,7 +66,7 @@ class VantageTree:
             inside = apart < radius
             visit(near, asked[inside])
             visit(far, asked[~inside])
-            reach = np.sqrt(2 - 2 * np.maximum(best[asked].min(1), -1)) + ROUNDING
+            reach = np.sqrt(2 - 2 * np.clip(best[asked].min(1), -1, 1)) + SLACK
             open_ = relax * np.abs(apart - radius) <= reach
             visit(far, asked[inside & open_])
             visit(near, asked[~inside & open_])

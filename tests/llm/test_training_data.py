@@ -253,3 +253,42 @@ def test_pipeline_on_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     packed, docs = corpus_pipeline.run(spark, folder), spark.read.parquet(f"{folder}/documents.parquet")
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_benchmark_passages_equal_a_plain_search(spark):
+    pick = random.Random(8)
+    # letters whose UTF-8 bytes look like white space when read one by one
+    letters = ["a", "B", "à", "Å", "é", "1"]
+    text = lambda n: " ".join("".join(pick.choice(letters) for _ in range(2)) for _ in range(n))
+    items = [(str(i), text(pick.choice([1, 2, 3, 4, 6]))) for i in range(60)] + [(None, "Åà Åà"), ("x", "Åà Åà"), ("n", None), ("e", " - ")]
+    docs = [(i, pick.choice(["", "- "]) + text(pick.randint(0, 30))) for i in range(200)] + ODD
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    found = decontaminate.find_benchmark_passages(docs_of(spark, docs), spark.createDataFrame(items, "item_id string, text string"), window=3)
+    rows = {r.doc_id: r for r in decontaminate.contamination(found).collect()}
+    for key, content in docs:
+        own, hit, held = words(content), set(), set()
+        for item, passage in items:
+            w = words(passage)
+            for run in {tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else ():
+                for at in range(len(own) - len(run) + 1):
+                    if tuple(own[at:at + len(run)]) == run:
+                        hit.update(range(at, at + len(run)))
+                        held.add(item)
+        row = rows[key]
+        assert (row.n_words, row.n_hit, {h.item_id for h in row.hits}) == (len(own), len(hit), held), content
+
+
+def test_multiples_of_one_vector_are_all_found(spark):
+    pick = np.random.default_rng(9)
+    one = pick.normal(size=16)
+    vectors = np.concatenate([one * pick.uniform(0.1, 9, 900)[:, None], pick.normal(size=(1100, 16))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in vantage_search.nearest(table, table.where("vec_id % 7 = 0"), 5).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    norms = np.sqrt((vectors * vectors).sum(1))
+    for query, found in got.items():
+        score = (vectors * vectors[query]).sum(1) / (norms * norms[query])
+        score[query] = -9
+        want = sorted(range(len(score)), key=lambda i: (-score[i], i))[:5]
+        assert [v for _, v, _ in sorted(found)] == want
