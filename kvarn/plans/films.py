@@ -7,13 +7,18 @@ so everything per film is a partial (map-side) aggregate before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvarn.functions.text import before_first, contains_ignore_case, normalize_text, starts_with
 from kvarn.operators import recommend as R
+from kvarn.operators.forecast import fit_ratings
 from kvarn.operators.maintenance import update_where
 from kvarn.operators.stats import exact_quantiles
+from kvarn.operators.tastes import recommend_unseen
 from kvarn.session import cut_lineage, folder_key, work_path
 from kvarn.sources.sinks import materialize
 from kvarn.sources.tables import Tables
@@ -63,6 +68,20 @@ def movie_weighted_rating(spark: SparkSession, folder: str) -> DataFrame:
     return R.weighted_rating(stats).select("movie_id", "rating_count", "mean_rating", "weighted_rating")
 
 
+def known_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's latest rating of each film, where that is on the scale."""
+    return current_ratings(spark, folder).filter(F.col("rating").isin(R.VALID_RATINGS))
+
+
+def rating_forecast(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Forecast the ratings given from ``cutoff`` on with a model of the earlier ones, which is stored for later use."""
+    ratings = known_ratings(spark, folder)
+    early = F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz")
+    model = fit_ratings(ratings.filter(early)).store(work_path(spark, "models", folder_key(folder), "ratings"))
+    return replace(model, low=min(R.VALID_RATINGS), high=max(R.VALID_RATINGS)).predict(ratings.filter(~early)).select(
+        "user_id", "movie_id", "rating", "prediction")
+
+
 # ---------------------------------------------------------------------------
 # Cleaning
 
@@ -202,6 +221,16 @@ def recommend_hybrid(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFr
     return out.select("seed_id", "rank", "movie_id", "title", "similarity", "weighted_rating")
 
 
+def recommend_for_users(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """For every user who rated a film of the catalogue, the films closest to their taste that they never rated."""
+    t = Tables(spark, folder)
+    ratings = known_ratings(spark, folder).join(t.movies.select("movie_id"), "movie_id", "left_semi")
+    # stored once: the vectors make up both the tastes and the films
+    vectors = cut_lineage(hybrid_vectors(t.movies, t.movie_tags))
+    top = recommend_unseen(ratings, t.movie_ratings.select("user_id", "movie_id"), vectors, t.movies, n)
+    return _with_titles(top, t.movies).select("user_id", "rank", "movie_id", "title", "similarity")
+
+
 #: Where movie_feature_build stores the vectors of each recommendation mode, and their feature column.
 STORED_VECTORS = {"genre": ("genre_vectors", "genre"), "tags": ("tag_vectors", "term"), "hybrid": ("hybrid_vectors", "feature")}
 

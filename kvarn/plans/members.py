@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kvarn.functions.identity import birth_year, gender_class, number_digits, years_between
 from kvarn.functions.text import full_name
+from kvarn.operators.links import follow_links
 from kvarn.operators.maintenance import delete_where
 from kvarn.operators.relational import concat_distinct_in_order, number_within, with_position
 from kvarn.session import folder_key, work_path
@@ -116,6 +117,18 @@ def member_referrer_label(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def member_referral_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Who referred each member, who referred them, and so on: the members' numbers, nearest first, and why the chain ends.
+
+    It ends at a member whom nobody referred (``top``), before a referrer who is not
+    a member (``missing``) or before someone already in it (``cycle``).
+    """
+    members = Tables(spark, folder).members.select("member_id", "referred_by").dropDuplicates(["member_id"])
+    found = follow_links(members, "member_id", "referred_by")
+    return found.select("member_id", F.array_join(F.col("chain").cast("array<string>"), " ").alias("chain"),
+                        F.size("chain").alias("length"), "ending")
+
+
 def member_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """Add full name and gender, make usernames unique, delete women born before 1970.
 
