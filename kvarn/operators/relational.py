@@ -182,12 +182,13 @@ def concat_distinct_in_order(df: DataFrame, key: str, value: Column, order: Sequ
     return lists.select(key, F.array_join(F.transform("_l", lambda s: s["_v"]), sep).alias(name))
 
 
-def share_of_total(df: DataFrame, value: str, name: str = "share") -> DataFrame:
-    """``100 * value / sum(value)`` as double; null when the total is 0.
+def share_of_total(df: DataFrame, value: str, name: str = "share", total: Column | None = None) -> DataFrame:
+    """``100 * value / total`` as double; null when the total is 0.
 
-    The total is a scalar subquery: one partial/final aggregate evaluated once.
+    ``total`` may come from other rows than these; by default it is the column's own sum,
+    a scalar subquery: one partial/final aggregate evaluated once.
     """
-    total = df.agg(F.sum(value)).scalar()
+    total = df.agg(F.sum(value)).scalar() if total is None else total
     share = F.try_divide(F.col(value).cast("double") * 100.0, total.cast("double"))
     return df.withColumn(name, F.when(total != 0, share))
 

@@ -3,6 +3,7 @@
 Quantiles first count each distinct value per group (a map-side partial
 aggregate), so a group's work is bounded by its distinct values rather than its
 rows; the linear-interpolation positions are then read off cumulative counts.
+In large tables these are put together from ranges of a group, so that a hot one spreads.
 
 The distribution functions are small scalar routines for the driver-side p x p
 algebra of the regression: the regularised incomplete beta function (continued
@@ -17,19 +18,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kvarn.session import cut_lineage
+
+
+#: From this estimated size on, the values of one group may be too many for a task.
+LARGE_BYTES = 4 << 30
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate, by which it chooses join strategies too; no data is read, and an unknown size is a huge one."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _ranks_across_tasks(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``counts`` with ``_cum`` and ``_n`` as windows over whole groups would give them, no group lying in one task.
+
+    Rows are cut into ranges of (group, value).  Each range sums up its own part of a group, and what
+    the group has in earlier ranges, one small row each, is added.
+    """
+    ranged = counts.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id())
+    # stored, so that the ranges and their sums come from one partitioning
+    ranged = cut_lineage(ranged)
+    own = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_part", *keys).agg(F.sum("_c").alias("_s")).select(
+        F.col("_part").alias("_p"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_before"), F.sum("_s").over(group).alias("_n"))
+    same = [F.col("_part") == F.col("_p"), *[F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]]
+    return ranged.withColumn("_own", F.sum("_c").over(own)).join(parts, same).select(
+        *keys, value, "_c", (F.col("_own") + F.col("_before")).alias("_cum"), "_n")
+
 
 def exact_quantiles(df: DataFrame, key: str | Sequence[str] | None, value: str, levels: Sequence[float],
-                    names: Sequence[str] | None = None) -> DataFrame:
+                    names: Sequence[str] | None = None, large: bool | None = None) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per ``key`` (all rows when ``key`` is None).
 
     For sorted values x(0..n-1) and level q: h = q(n - 1), result
     x(floor h) + (h - floor h)(x(floor h + 1) - x(floor h)).  Nulls are ignored.
     Output: the key columns, ``n`` and one column per level (``names`` or q0, q1, ...).
+
+    A group is sorted in one task unless the input is ``large`` (by default, if its estimated size is):
+    then its values spread over many.  The results are the same.
     """
     keys = [] if key is None else ([key] if isinstance(key, str) else list(key))
     names = list(names) if names else [f"q{i}" for i in range(len(levels))]
     counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    if keys:
+    if keys and (_estimated_bytes(df) >= LARGE_BYTES if large is None else large):
+        counts = _ranks_across_tasks(counts, keys, value)
+    elif keys:
         w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(value)
         counts = counts.withColumns({
             "_cum": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),

@@ -51,13 +51,17 @@ def rating_median_approx(spark: SparkSession, folder: str, accuracy: int = 1000)
     )
 
 
-def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest rating of each film (ties: greatest rating, nulls last)."""
-    ratings = Tables(spark, folder).movie_ratings
     latest = ratings.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("_l"))
     return latest.select("user_id", "movie_id", F.col("_l.rating").alias("rating"), F.col("_l.rated_at").alias("rated_at"))
 
 
+def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's latest rating of each film."""
+    return latest_ratings(Tables(spark, folder).movie_ratings)
+
+
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     stats = R.rating_stats(Tables(spark, folder).movie_ratings)
     return stats.select("movie_id", "mean_rating", "rating_count")

@@ -51,3 +51,16 @@ def test_histogram_counts_sum_to_non_null(spark, sf):
     from kvarn.sources.tables import Tables
 
     assert h == Tables(spark, sf).movie_ratings.filter(F.col("rating").isNotNull()).count()
+
+
+def test_quantiles_of_a_group_spread_over_tasks(spark):
+    # one group has most rows, and a group without a name has some
+    rows = [("hot" if i % 5 else None, float((i * 7919) % 1009)) for i in range(4000)] + [("one", 3.0), ("none", None)]
+    table = spark.createDataFrame(rows, "name string, v double")
+    levels = [0.0, 0.25, 0.5, 0.9, 1.0]
+    spread, whole = (sorted(map(tuple, exact_quantiles(table, "name", "v", levels, large=large).collect()), key=repr) for large in (True, False))
+    assert spread == whole and len(whole) == 3
+    hot = sorted(v for n, v in rows if n == "hot")
+    at = 0.9 * (len(hot) - 1)
+    want = hot[int(at)] + (at - int(at)) * (hot[int(at) + 1] - hot[int(at)])
+    assert abs(next(r for r in spread if r[0] == "hot")[5] - want) < 1e-9
