@@ -3,8 +3,6 @@
 import random
 import re
 
-from pyspark.sql import functions as F
-
 from kvarn.llm import quality_rules
 
 SCHEMA = "doc_id long, lang string, source string, text string, n_words string"
