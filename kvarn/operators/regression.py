@@ -90,7 +90,7 @@ def make_design(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str
     for c in categorical:
         levels = [r[0] for r in df.select(c).distinct().orderBy(c).limit(MAX_LEVELS + 1).collect()]
         if len(levels) > MAX_LEVELS:
-            raise ValueError(f"{c} has more than {MAX_LEVELS} levels")
+            raise ValueError(f"{c} has more than {MAX_LEVELS} levels; level_regression.fit_levels takes any number")
         seen[c] = levels
         cats[c] = levels[1:] if intercept else levels
     return Design(list(numeric), cats, seen, intercept)
@@ -221,7 +221,7 @@ def fit(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], targe
     aggs += [F.covar_pop(xs[i], y).alias(f"cy{i}") for i in range(k)]
     rows = used.groupBy(*categorical).agg(*aggs).limit(max_groups + 1).collect()
     if len(rows) > max_groups:
-        raise ValueError(f"more than {max_groups} level combinations of {list(categorical)}")
+        raise ValueError(f"more than {max_groups} level combinations of {list(categorical)}; level_regression.fit_levels takes any number")
 
     def utf8(v: str) -> bytes:
         return v.encode("utf-8")

@@ -16,6 +16,7 @@ from kvarn.functions.vectors import element, euclidean_distance
 from kvarn.operators import classify as C
 from kvarn.operators import profile as P
 from kvarn.operators import regression as R
+from kvarn.operators.level_regression import fit_levels
 from kvarn.session import folder_key, work_path
 from kvarn.sources.tables import Tables
 
@@ -83,6 +84,16 @@ def _used(books: DataFrame) -> DataFrame:
     return R.complete_cases(books, [*NUMERIC, *CATEGORICAL, TARGET])
 
 
+def author_price_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How much dearer each author's books are than the first author's, the year of publication allowed for.
+
+    A book with several authors counts for each.  There are as many terms as authors, so they stay a distributed table.
+    """
+    t = Tables(spark, folder)
+    written = t.book_authors.distinct().join(t.books.select("isbn", "price", "pub_year"), "isbn")
+    return fit_levels(written, ["pub_year"], "author_id", "price").coefficients()
+
+
 def ols_complete_cases(spark: SparkSession, folder: str) -> DataFrame:
     books = Tables(spark, folder).books
     used = F.col("price").isNotNull() & F.col("pub_year").isNotNull() & F.col("language").isNotNull()

@@ -21,7 +21,6 @@ EMPTY_MARK = "\u0001"
 
 CSV_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "escape": '"',
     "nullValue": "",
     "emptyValue": EMPTY_MARK,
@@ -34,10 +33,19 @@ CSV_OPTIONS = {
 }
 
 
+def lines_hold_whole_rows(spark: SparkSession, path: str) -> bool:
+    """Whether no quoted field reaches over the end of a line, so that large files can be split among tasks."""
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def _options(spark: SparkSession, path: str) -> dict[str, str]:
+    return CSV_OPTIONS | {"multiLine": str(not lines_hold_whole_rows(spark, path)).lower()}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parse a headed CSV folder with ``schema``; a ``_corrupt_record`` column holds failing lines."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    raw = spark.read.options(**CSV_OPTIONS).schema(with_corrupt).csv(path)
+    raw = spark.read.options(**_options(spark, path)).schema(with_corrupt).csv(path)
     texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     return raw.withColumns({c: F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in texts})
 
@@ -73,17 +81,12 @@ def fitting_types(value: Column) -> Column:
     return F.when(value.isNotNull(), F.when(whole, 0b011).when(value.rlike(_NUMBER), 0b010).when(time, 0b100).otherwise(0))
 
 
-def lines_hold_whole_rows(spark: SparkSession, path: str) -> bool:
-    """Whether no quoted field reaches over the end of a line, so that large files can be split among tasks."""
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV folder with every column as text.
 
     A blank name in the header becomes ``Unnamed: <position>``, and a repeated one gets a number after a dot.
     """
-    options = CSV_OPTIONS | {"multiLine": str(not lines_hold_whole_rows(spark, path)).lower()}
+    options = _options(spark, path)
     head = spark.read.options(**options | {"header": "false"}).csv(path).first()
     if head is None:
         raise ValueError(f"no header line in {path}")
