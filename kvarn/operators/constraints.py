@@ -9,12 +9,15 @@ with an empty array are clean; the rest form the quarantine.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kvarn.session import cut_lineage
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -85,3 +88,27 @@ def violations(tagged: DataFrame, rules: TableRules) -> DataFrame:
                 row_key(rules.key).alias("row_key"))
         .distinct()
     )
+
+
+def load_consistent(tables: dict[str, DataFrame], rules: Sequence[TableRules], store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Load the rows that the ``rules`` accept together, and report those left out: tbl, row_key and cause.
+
+    First go rows that break a rule of their own table (cause ``rule``), then rows that refer to one
+    left out or missing (``reference``).  Each table is settled after those it refers to, and ``store``
+    writes what is left of it and reads it back, so that one pass over every table is enough
+    however far a missing row reaches.  Exact repeats count once.  References in a circle are an error.
+    """
+    by_name = {r.name: r for r in rules}
+    order = TopologicalSorter({r.name: {fk.parent for fk in r.foreign_keys} for r in rules}).static_order()
+    loaded: dict[str, DataFrame] = {}
+    left_out = None
+    for name in order:
+        own = by_name[name]
+        tagged = cut_lineage(tag_violations(tables[name].distinct(), own, loaded))
+        loaded[name] = store(tagged.where(F.size("_rules") == 0).select(*tables[name].columns), name)
+        cause = F.when(F.exists("_rules", lambda r: ~r.startswith("fk:")), "rule").otherwise("reference")
+        # of rows that share a key, one broken by a rule names the cause
+        some = tagged.where(F.size("_rules") > 0).groupBy(row_key(own.key).alias("row_key")).agg(F.max(cause).alias("cause"))
+        some = some.select(F.lit(name).alias("tbl"), "row_key", "cause")
+        left_out = some if left_out is None else left_out.unionByName(some)
+    return left_out

@@ -410,6 +410,17 @@ def bookstore_load_validate(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def bookstore_consistent_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the bookshop rows that the declared schema accepts together, and report those left out.
+
+    No loaded row refers to a missing one, so the tables written can be joined without losing rows.
+    """
+    t = Tables(spark, folder)
+    base = run_path(spark, "consistent", folder_key(folder))
+    return C.load_consistent({r.name: getattr(t, r.name) for r in BOOKSTORE_RULES}, BOOKSTORE_RULES,
+                             lambda rows, name: materialize(rows, f"{base}/{name}.parquet"))
+
+
 def orders_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge daily order loads into one orders table, resumable after a stop.
 
