@@ -84,10 +84,10 @@ def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def near_repeats(docs: DataFrame, firsts: DataFrame, edits: int, key: str, text: str) -> DataFrame:
-    """Hashes of the lines that have a near line first seen in an earlier document .
+    """Hashes of the lines that have a near line first seen in an earlier document.
 
-    Near lines first seen in the same document say different things there, such as
-    numbered steps or rows of a table, so neither repeats the other.
+    Lines with different numbers say different things, as do near lines first seen in the same
+    document, such as rows of a table, so neither repeats the other.
 
     Coarse segments, hashed before any line is moved, tell which lines can have a
     near one at all.  Only those are looked up and meet over fine segments: they then differ in
@@ -108,7 +108,8 @@ def near_repeats(docs: DataFrame, firsts: DataFrame, edits: int, key: str, text:
     pairs = offered.join(sought, "signature").where("a1 != a2 or b1 != b2").drop("signature").distinct()
     side = lambda n: texts.select(F.col("a").alias(f"a{n}"), F.col("b").alias(f"b{n}"), F.struct("doc", "line").alias(f"at{n}"))
     both = pairs.join(side(1), ["a1", "b1"]).join(side(2), ["a2", "b2"])
-    near = both.where(F.levenshtein(F.col("at1.line"), F.col("at2.line"), edits) >= 0)
+    numbers = lambda n: F.regexp_extract_all(f"at{n}.line", F.lit("[0-9]+"), 0)
+    near = both.where(F.levenshtein(F.col("at1.line"), F.col("at2.line"), edits) >= 0).where(numbers(1) == numbers(2))
     hashes = lambda n: F.struct(F.col(f"a{n}").alias("a"), F.col(f"b{n}").alias("b"))
     # a null key comes after all others
     earlier = lambda m, n: F.col(f"at{m}.doc").isNotNull() & F.coalesce(F.col(f"at{m}.doc") < F.col(f"at{n}.doc"), F.lit(True))
@@ -120,7 +121,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, key: str = "doc_id", te
     """``docs`` with each repeated line left only in the document with the smallest ``key``, and ``n_dropped``.
 
     A line is also dropped when an earlier document holds one within ``edits``
-    characters of it, if both have ``LEAST_CHARS`` characters.  Repeats and near lines
+    characters of it with the same numbers, if both have ``LEAST_CHARS`` characters.  Repeats and near lines
     inside one document stay, as do blank lines, null and empty texts; rows with one key count as
     one document, and a null key comes after all others.  A column ``n_dropped`` of
     ``docs`` is replaced.  A line found in a third of all documents is counted

@@ -70,7 +70,7 @@ class Resampler:
     def weigh(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``docs`` with ``log_weight``, the logarithm of the importance weight per root of length.
 
-        A null or empty text has no n-grams and the neutral weight 0.
+        A null, empty or blank text has no n-grams and thus no weight.
         """
         kept = [c for c in docs.columns if c != "log_weight"]
         at, ratios = kept.index(text), self.ratios
@@ -79,8 +79,9 @@ class Resampler:
             for batch in (part for whole in batches for part in slices(whole, at)):
                 buckets, owner = ngram_buckets(batch.column(at))
                 sums = np.bincount(owner, ratios.value[buckets], batch.num_rows)
-                weight = sums / np.sqrt(np.maximum(np.bincount(owner, minlength=batch.num_rows) / 2, 1))
-                yield pa.record_batch([*batch.columns, pa.array(weight)], [*kept, "log_weight"])
+                held = np.bincount(owner, minlength=batch.num_rows)
+                weight = sums / np.sqrt(np.maximum(held / 2, 1))
+                yield pa.record_batch([*batch.columns, pa.array(weight, mask=held == 0)], [*kept, "log_weight"])
 
         rows = docs.select(*kept)
         return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("log_weight", T.DoubleType())]))
@@ -159,6 +160,7 @@ def resample(docs: DataFrame, model: Resampler, size: int | None = None, sharpne
     By default as many are drawn as weigh at least the model's cut-off.  The keys
     are computed once to find the smallest one drawn and again to filter, so the
     texts are never shuffled.  Repeated rows have equal keys and stay together.
+    Texts without words are never drawn.
     Raw weights of whole documents lie far apart; ``sharpness`` scales the logarithms.
     """
     drawn = lambda df: (df["log_weight"] * sharpness + gumbel(key, F.length(text))).alias("_key")
@@ -169,4 +171,4 @@ def resample(docs: DataFrame, model: Resampler, size: int | None = None, sharpne
         return docs.limit(0)
     last = kth_largest(keys.select("_key"), size)
     whole = model.weigh(docs)
-    return whole.where(drawn(whole) >= F.lit(last)) if last is not None else whole
+    return whole.where(drawn(whole) >= F.lit(last)) if last is not None else whole.limit(0)

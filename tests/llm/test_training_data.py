@@ -161,10 +161,21 @@ def test_lines_equal_a_comparison_of_all_lines(spark, edits):
     assert got == {k: t and "\n".join(x for x in t.split("\n") if stays(k, x)) for k, t in rows}
 
 
-def test_near_lines_of_one_document_stay(spark):
+def test_lines_that_say_different_things_stay(spark):
     steps = "\n".join(f"Step {i}: turn the handle until it clicks." for i in range(1, 6))
-    docs = docs_of(spark, [(1, steps), (2, "Step 7: turn the handle until it clicks.\nnew"), (None, "Step 8: turn the handle until it clicks.")])
-    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {1: steps, 2: "new", None: ""}
+    rows = "The handle clicks when it is turned, a.\nThe handle clicks when it is turned, b."
+    docs = docs_of(spark, [(1, steps), (2, "Step 7: turn the handle until it clicks.\nStep 3: turn the handles until it clicks."), (3, rows),
+                           (4, "The handle clicks when it is turned, c."), (None, "Step 8: turn the handle until it clicks.")])
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {
+        1: steps, 2: "Step 7: turn the handle until it clicks.", 3: rows, 4: "", None: "Step 8: turn the handle until it clicks."}
+
+
+def test_texts_without_words_are_not_drawn(spark):
+    docs = docs_of(spark, [(i, "plain words in a row " * 3) for i in range(20)] + ODD[:3])
+    model = resampling.fit(docs, docs.where("doc_id < 10"))
+    assert {r.doc_id: r.log_weight for r in model.weigh(docs).where("log_weight is null").collect()}.keys() == {90_000, 90_001, 90_002}
+    for size in (None, 23):
+        assert {r.doc_id for r in resampling.resample(docs, model, size).collect()} <= set(range(20))
 
 
 def test_short_lines_go_only_as_exact_repeats(spark):
