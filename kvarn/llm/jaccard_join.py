@@ -46,6 +46,15 @@ _BLANK = b"\x20\t\n\v\f\r"
 _IN_WORD = table(lambda b: b not in _BLANK)
 
 
+def sort_within(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """``values``, which come in order of ``owner``, sorted among those of one owner."""
+    values = values.copy()
+    edges = [0, *(np.flatnonzero(np.diff(owner)) + 1).tolist(), len(values)]
+    for a, b in zip(edges, edges[1:]):
+        values[a:b].sort()
+    return values
+
+
 def shingles(texts: pa.Array, words: int = WORD) -> tuple[np.ndarray, np.ndarray]:
     """The distinct word n-grams of each text as numbers, with the text of each, in order of text.
 
@@ -66,8 +75,7 @@ def shingles(texts: pa.Array, words: int = WORD) -> tuple[np.ndarray, np.ndarray
         # words beyond the end of a short text count as nothing
         grams[:len(hashes) - i] += np.where(i < size[:len(hashes) - i], hashes[i:] * weights[i + 1], np.uint64(0))
     grams, owner = mix(grams + size.astype(np.uint64))[begins], owner[begins]
-    order = np.lexsort((grams, owner))
-    grams, owner = grams[order], owner[order]
+    grams = sort_within(grams, owner)
     new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])])
     return grams[new], owner[new]
 
@@ -173,8 +181,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
                 one, of_one = shingles(batch.column(2))
                 two, of_two = shingles(batch.column(3))
                 grams, owner = np.concatenate([one, two]), np.concatenate([of_one, of_two])
-                order = np.lexsort((grams, owner))
-                grams, owner = grams[order], owner[order]
+                order = np.argsort(owner, kind="stable")
+                owner = owner[order]
+                grams = sort_within(grams[order], owner)
                 common = owner[1:][(grams[1:] == grams[:-1]) & (owner[1:] == owner[:-1])]
                 shared = np.bincount(common, minlength=batch.num_rows)
                 union = np.bincount(owner, minlength=batch.num_rows) - shared
@@ -251,11 +260,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
     groups = connected_components(links)
 
     placed = met.join(groups.withColumnRenamed("node", "id"), "id", "left").select("signature", "id", F.coalesce("component", "id").alias("group"))
-    split = placed.groupBy("signature").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g != h").select("signature")
-    apart = cut_lineage(placed.join(split, "signature").join(sketches, "id"))
-    pairs = apart.select("signature", F.col("id").alias("a"), F.col("group").alias("g"), F.col("sketch").alias("one")).join(
-        apart.select("signature", F.col("id").alias("b"), F.col("group").alias("h"), F.col("sketch").alias("other")), "signature")
-    likely = pairs.where("a < b and g != h").where(_may_be_similar(percent, "one", "other")).select("a", "b").distinct()
+    split = placed.groupBy("signature").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count(F.lit(1)).alias("rows")).where("g != h")
+    # the signatures of one passage are held by equally many texts, so they follow each other in every text's order
+    in_order = Window.partitionBy("id").orderBy("rows", "signature")
+    apart = placed.join(split.select("signature", "rows"), "signature").withColumn("before", F.lag("signature").over(in_order))
+    apart = cut_lineage(apart.drop("rows").join(sketches, "id"))
+    side = lambda n, g, before, sketch: apart.select(
+        "signature", F.col("id").alias(n), F.col("group").alias(g), F.col("before").alias(before), F.col("sketch").alias(sketch))
+    # a pair counts where a run of common signatures begins: its first one has no common one before it
+    begins = F.coalesce(F.col("before") != F.col("before_too"), F.lit(True))
+    likely = side("a", "g", "before", "one").join(side("b", "h", "before_too", "other"), "signature").where("a < b and g != h").where(begins).where(
+        _may_be_similar(percent, "one", "other")).select("a", "b")
+    likely = likely.distinct()
     pairs = cut_lineage(likely.join(hubs, ["a", "b"], "left_anti"))
     more = cut_lineage(similar_pairs(pairs, texts_of(pairs), percent))
     groups = groups if more.isEmpty() else connected_components(links.union(more))
