@@ -17,6 +17,7 @@ from kvarn.functions.text import before_first, contains_ignore_case, normalize_t
 from kvarn.operators import recommend as R
 from kvarn.operators.forecast import fit_ratings
 from kvarn.operators.maintenance import update_where
+from kvarn.operators.spelling_search import closest_names
 from kvarn.operators.stats import exact_quantiles
 from kvarn.operators.tastes import recommend_unseen
 from kvarn.session import cut_lineage, folder_key, work_path
@@ -320,3 +321,13 @@ def monthly_rating_activity(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.groupBy(F.date_trunc("month", "rated_at").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"),
         F.avg(F.when(valid, F.col("rating"))).alias("mean_rating"))
+
+
+def suggest_titles(movies: DataFrame, searches: DataFrame) -> DataFrame:
+    """The films whose names are closest to each ``search`` that no title contains, at most two edits away.
+
+    A film's name is its title in lower case before the first '('; films of equal name are suggested together.
+    """
+    missed = R.resolve_titles(movies, searches).where("status = 'not_found'").select("search")
+    named = movies.select("movie_id", "title", R.search_text(F.col("title")).alias("name")).distinct()
+    return closest_names(missed, named).join(named, "name").select("search", "movie_id", "title", "distance")
