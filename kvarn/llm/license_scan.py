@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 #: A word as it is counted: ASCII letters and digits and everything beyond ASCII.
 WORD, BETWEEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Detections of one text are gathered in arrays of this length.
+BLOCK = 256
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -101,17 +104,63 @@ def signature_rules() -> list[Rule]:
     return rules
 
 
+def _append(s: Column, item: Column) -> list[Column]:
+    """The fields ``blocks`` and ``last`` of ``s`` with ``item`` added: arrays are copied as they grow, so a long one grows by blocks."""
+    full = F.size(s["last"]) >= BLOCK
+    return [F.when(full, F.concat(s["blocks"], F.array(s["last"]))).otherwise(s["blocks"]).alias("blocks"),
+            F.concat(F.when(full, F.slice(s["last"], 1, 0)).otherwise(s["last"]), F.array(item)).alias("last")]
+
+
+def _appended(s: Column) -> Column:
+    return F.flatten(F.concat(s["blocks"], F.array(s["last"])))
+
+
 def _places(line: Column, pattern: Column) -> Column:
-    """Start and end, in characters, of each match of ``pattern`` between spaces of ``line``."""
+    """Each match of ``pattern`` between spaces of ``line``: characters ``a`` to ``b`` and words ``first_word`` to ``end_word``, in one pass."""
     whole = F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )"))
     found = F.regexp_extract_all(line, whole, F.lit(0))
     gaps = F.split(line, whole, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<a:int,b:int>>").alias("l"))
-    return F.aggregate(F.arrays_zip(gaps.alias("g"), found.alias("f")), start, lambda s, x: F.struct(
-        (s["at"] + F.length(x["g"]) + F.coalesce(F.length(x["f"]), F.lit(0))).alias("at"),
-        F.when(x["f"].isNull(), s["l"]).otherwise(F.concat(s["l"], F.array(F.struct(
-            (s["at"] + F.length(x["g"])).alias("a"),
-            (s["at"] + F.length(x["g"]) + F.length(x["f"])).alias("b"))))).alias("l")), lambda s: s["l"])
+    spaces = lambda part: (F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))).cast("long")
+    # nothing follows the last gap
+    pairs = F.filter(F.arrays_zip(gaps.alias("g"), found.alias("f")), lambda x: x["f"].isNotNull())
+    sizes = F.transform(pairs, lambda x: F.struct(F.length(x["g"]).alias("gap"), spaces(x["g"]).alias("before"),
+                                                  F.length(x["f"]).alias("match"), spaces(x["f"]).alias("within")))
+    places = "array<struct<a:int,b:int,first_word:bigint,end_word:bigint>>"
+    start = F.struct(F.lit(0).alias("b"), F.lit(0).cast("long").alias("spaces"),
+                     F.array().cast(f"array<{places}>").alias("blocks"), F.array().cast(places).alias("last"))
+
+    def step(s: Column, x: Column) -> Column:
+        a, before = s["b"] + x["gap"], s["spaces"] + x["before"]
+        b, after = a + x["match"], before + x["within"]
+        place = F.struct(a.alias("a"), b.alias("b"), (before - 1).alias("first_word"), after.alias("end_word"))
+        return F.struct(b.alias("b"), after.alias("spaces"), *_append(s, place))
+
+    return F.aggregate(sizes, start, step, _appended)
+
+
+def _outermost(detections: Column, priorities: list[int]) -> Column:
+    """The distinct ``detections`` without those inside one of higher priority, or inside a longer one of equal priority.
+
+    In order of their starts, longer ones first, whatever holds a detection comes before it.  So one pass
+    is enough that keeps, for each priority, how far its detections have reached.
+    """
+    by = F.transform(detections, lambda d: F.struct(d["a"].alias("a"), (-d["b"]).alias("back"), (-d["priority"]).alias("lower"), d.alias("d")))
+    reach = F.array(*[F.struct(F.lit(p).alias("priority"), F.lit(-1).alias("b"), F.lit(0).alias("back")) for p in priorities])
+    none = F.slice(detections, 1, 0)
+    start = F.struct(reach.alias("reach"), F.get(none, F.lit(0)).alias("before"), F.slice(F.array(none), 1, 0).alias("blocks"), none.alias("last"))
+
+    def step(s: Column, x: Column) -> Column:
+        d = x["d"]
+        longer = lambda r: (r["b"] > d["b"]) | ((r["b"] == d["b"]) & (-r["back"] < d["a"]))
+        inside = F.exists(s["reach"], lambda r: ((r["priority"] > d["priority"]) & (r["b"] >= d["b"])) | ((r["priority"] == d["priority"]) & longer(r)))
+        further = F.transform(s["reach"], lambda r: F.when(r["priority"] == d["priority"], F.greatest(r, F.struct(
+            d["priority"].alias("priority"), d["b"].alias("b"), (-d["a"]).alias("back")))).otherwise(r))
+        known = [further.alias("reach"), d.alias("before")]
+        # two rules may find the same
+        goes = inside | d.eqNullSafe(s["before"])
+        return F.when(goes, F.struct(*known, s["blocks"].alias("blocks"), s["last"].alias("last"))).otherwise(F.struct(*known, *_append(s, d)))
+
+    return F.aggregate(F.array_sort(by), start, step, _appended)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None = None) -> DataFrame:
@@ -120,6 +169,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None
     ``licenses`` holds the detections left after suppression: label, priority and
     the words ``first_word`` to ``end_word``.  A null text has no words and no
     detections.  Columns of ``docs`` with one of the three names are replaced.
+    Each text is passed over once per rule, and its detections once, however many it holds.
     """
     rules = signature_rules() if rules is None else rules
     folded = F.translate(F.coalesce(F.col(text), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -128,23 +178,23 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None
                                F.lit(r.priority).alias("priority")) for r in rules])
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "base", "licenses")]
     gate = rf"(?<![a-z0-9\x80-\x{{10FFFF}}])({'|'.join(keywords)})(?![a-z0-9\x80-\x{{10FFFF}}])"
+    # longer than any name in use
+    keys, small, line, found = (n + "_" * max(map(len, docs.columns)) for n in ("keys", "small", "line", "found"))
     gated = docs.select(*kept, F.regexp_count(folded, F.lit(WORD)).cast("long").alias("n_words"),
-                        F.array_distinct(F.regexp_extract_all(folded, F.lit(gate), F.lit(1))).alias("_keys"),
-                        folded.alias("_folded"))
+                        F.array_distinct(F.regexp_extract_all(folded, F.lit(gate), F.lit(1))).alias(keys),
+                        folded.alias(small))
     # only texts with a keyword are normalised further
-    line = F.when(F.size("_keys") > 0, F.concat(F.lit(" "), F.trim(F.regexp_replace("_folded", BETWEEN, " ")), F.lit(" "))).otherwise(" ")
-    lined = gated.withColumn("_line", line)
-    word_at = lambda place: F.regexp_count(F.substring(F.col("_line"), F.lit(1), place), F.lit(" ")).cast("long") - 1
-    labelled = lambda r: lambda p: F.struct(F.lit(r.label).alias("label"), word_at(p["a"]).alias("first_word"))
-    base = F.flatten(F.array(*[F.transform(_places(F.col("_line"), F.lit(r.pattern)), labelled(r)) for r in BASE_PHRASES]))
-    active = F.filter(table, lambda r: F.array_contains(F.col("_keys"), r["keyword"]))
-    detections = F.flatten(F.transform(active, lambda r: F.transform(_places(F.col("_line"), r["pattern"]), lambda p: F.struct(
-        r["label"].alias("label"), r["priority"].alias("priority"), p["a"].alias("a"), p["b"].alias("b")))))
-    found = lined.withColumn("_found", F.array_distinct(F.when(F.size("_keys") > 0, detections).otherwise(F.array()))).withColumn(
-        "base", F.when(F.size("_keys") > 0, base).otherwise(F.array()))
-    inside = lambda d, e: (e["a"] <= d["a"]) & (e["b"] >= d["b"]) & (
-        (e["priority"] > d["priority"]) | ((e["priority"] == d["priority"]) & (e["b"] - e["a"] > d["b"] - d["a"])))
-    left = F.filter("_found", lambda d: ~F.exists("_found", lambda e: inside(d, e)))
+    spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(small, BETWEEN, " ")), F.lit(" "))
+    lined = gated.withColumn(line, F.when(F.size(keys) > 0, spaced).otherwise(" "))
+    labelled = lambda r: lambda p: F.struct(F.lit(r.label).alias("label"), p["first_word"].alias("first_word"))
+    base = F.flatten(F.array(*[F.transform(_places(F.col(line), F.lit(r.pattern)), labelled(r)) for r in BASE_PHRASES]))
+    active = F.filter(table, lambda r: F.array_contains(F.col(keys), r["keyword"]))
+    detections = F.flatten(F.transform(active, lambda r: F.transform(_places(F.col(line), r["pattern"]), lambda p: F.struct(
+        r["label"].alias("label"), r["priority"].alias("priority"), p["a"].alias("a"), p["b"].alias("b"),
+        p["first_word"].alias("first_word"), p["end_word"].alias("end_word")))))
+    marked = lined.withColumn(found, F.when(F.size(keys) > 0, detections).otherwise(F.array())).withColumn(
+        "base", F.when(F.size(keys) > 0, base).otherwise(F.array()))
+    left = _outermost(F.col(found), sorted({r.priority for r in rules}))
     licenses = F.transform(left, lambda d: F.struct(d["label"].alias("label"), d["priority"].alias("priority"),
-                                                    word_at(d["a"]).alias("first_word"), (word_at(d["b"]) + 1).alias("end_word")))
-    return found.withColumn("licenses", licenses).drop("_keys", "_folded", "_line", "_found")
+                                                    d["first_word"].alias("first_word"), d["end_word"].alias("end_word")))
+    return marked.withColumn("licenses", licenses).drop(keys, small, line, found)
