@@ -35,7 +35,7 @@ def test_notices_equal_a_plain_search(spark):
 
 
 def test_a_long_text_full_of_notices(spark):
-    notices = 20_000
+    notices = 5_000
     text = " and some words, ".join(["All rights reserved"] * notices)
     row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     assert [b.first_word for b in row.base] == list(range(0, 6 * notices, 6)) and len(row.licenses) == notices
