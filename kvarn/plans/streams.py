@@ -14,7 +14,7 @@ from kvarn.streaming import jobs
 
 
 # Bump when the layout of a job's state changes, so a new version never resumes old state.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def _work(spark: SparkSession, folder: str, job: str) -> str:

@@ -46,7 +46,7 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int = 100) -> DataFrame:
     """Stream the Parquet files of table ``name`` at ``path``: a folder of files, or one file.
 
     A single file is streamed from its folder with a file-name filter, since a
@@ -146,55 +146,70 @@ def store_sales_stream(spark: SparkSession, shops: DataFrame, orders_path: str,
 # Stock transfers
 
 
+def _known(table: DataFrame | None, before: int | None, schema: str, spark: SparkSession) -> DataFrame:
+    """``table`` as it was before a batch (None: as it is), without rows if there is none yet."""
+    if table is None:
+        return spark.createDataFrame([], f"{schema}, _batch long")
+    return table if before is None else table.where(F.col("_batch") < before)
+
+
+def _of_isbns(rows: DataFrame, isbns: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ISBN is among ``isbns`` (or isn't, with ``left_anti``); null is a value of its own."""
+    return rows.join(isbns.select(F.col("isbn").alias("_isbn")), F.col("isbn").eqNullSafe(F.col("_isbn")), how)
+
+
+def current_stock(start: DataFrame, changes: DataFrame) -> DataFrame:
+    """``shop_id``, ``isbn`` and ``quantity``: each ISBN's rows in its latest batch of ``changes``, or else its start stock.
+
+    Stock without an ISBN is left out, as it is when transfers are applied.
+    """
+    newest = changes.groupBy("isbn").agg(F.max("_batch").alias("_newest"))
+    moved = changes.join(newest.withColumnRenamed("isbn", "_isbn"), F.col("isbn").eqNullSafe(F.col("_isbn")) & (F.col("_batch") == F.col("_newest")), "left_semi")
+    rest = _of_isbns(start.where("isbn is not null").select("shop_id", "isbn", "quantity").dropDuplicates(), newest, "left_anti")
+    summed = rest.groupBy("shop_id", "isbn").agg(F.sum(F.coalesce(F.col("quantity").cast("long"), F.lit(0))).alias("quantity"))
+    return moved.select("shop_id", "isbn", "quantity").unionByName(summed)
+
+
 def transfer_stream_apply(spark: SparkSession, stock: DataFrame, shops: DataFrame, requests_path: str,
                           work: str) -> tuple[DataFrame, DataFrame]:
     """Apply transfer requests as they arrive; return (statuses, current stock).
 
-    State lives in tables below ``work``: every received request (by batch), the
-    statuses and one stock snapshot per batch.  A batch whose new requests all
-    follow the last applied request id is folded onto the previous snapshot;
-    otherwise (an earlier id arrived late) the whole received history is
-    re-folded from the start stock, so requests always take effect in id order,
+    State lives in tables below ``work``: every received request, the statuses, and the
+    stock of the ISBNs that a batch concerns, all by batch.  ISBNs don't affect each other, so a
+    batch leaves all others alone.  Where its requests follow those applied to an ISBN before, they are
+    folded onto that ISBN's current stock; where an earlier one arrives late, the ISBN's
+    whole history is folded again from its start stock.  So requests always take effect in id order,
     each once.  Replaying a batch rewrites only that batch's outputs.
     """
     received_path, status_path, stock_path = f"{work}/received", f"{work}/statuses", f"{work}/stock"
+    stock_schema = "shop_id int, isbn string, quantity long"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         write_batch(batch.dropDuplicates(), batch_id, received_path)
-        received = spark.read.parquet(received_path)
-        before = received.filter(F.col("_batch") < batch_id).drop("_batch")
-        new = received.filter(F.col("_batch") == batch_id).drop("_batch").join(before.select("request_id"), "request_id", "left_anti")
-        statuses = read_if_exists(spark, status_path)
-        prior = statuses.filter(F.col("_batch") < batch_id) if statuses is not None else None
-        last_applied = prior.agg(F.max("request_id")).first()[0] if prior is not None else None
-        first_new = new.agg(F.min("request_id")).first()[0]
-        snapshots = read_if_exists(spark, stock_path)
-        prev = snapshots.filter(F.col("_batch") < batch_id) if snapshots is not None else None
-        prev_id = prev.agg(F.max("_batch")).first()[0] if prev is not None else None
-        if first_new is None:
-            base = stock if prev_id is None else prev.filter(F.col("_batch") == prev_id).drop("_batch")
-            write_batch(base.select("shop_id", "isbn", F.col("quantity").cast("bigint")), batch_id, stock_path)
+        received = read_if_exists(spark, received_path).where(F.col("_batch") <= batch_id)
+        before = received.where(F.col("_batch") < batch_id)
+        new = cut_lineage(received.where(F.col("_batch") == batch_id).join(before.select("request_id"), "request_id", "left_anti"))
+        if new.isEmpty():
             return
-        if last_applied is None or prev_id is None or first_new > last_applied:
-            base = stock if prev_id is None else prev.filter(F.col("_batch") == prev_id).drop("_batch")
-            result = apply_transfers(base, new, shops)
-        else:
-            result = apply_transfers(stock, received.filter(F.col("_batch") <= batch_id).drop("_batch"), shops)
-        tagged = cut_lineage(result.tagged)
-        write_batch(tagged.filter(F.col("kind") == "status").select("request_id", "status"), batch_id, status_path)
-        write_batch(tagged.filter(F.col("kind") == "stock").select("shop_id", "isbn", "quantity"), batch_id, stock_path)
+        applied = _of_isbns(before, new).groupBy("isbn").agg(F.max("request_id").alias("last")).withColumnRenamed("isbn", "_isbn")
+        firsts = new.groupBy("isbn").agg(F.min("request_id").alias("first"))
+        late = cut_lineage(firsts.join(applied, F.col("isbn").eqNullSafe(F.col("_isbn"))).where("first < last").select("isbn"))
+        now = current_stock(stock, _known(read_if_exists(spark, stock_path), batch_id, stock_schema, spark))
+        base = _of_isbns(_of_isbns(now, firsts), late, "left_anti").unionByName(
+            _of_isbns(stock.select("shop_id", "isbn", F.col("quantity").cast("long")), late))
+        requests = _of_isbns(new, late, "left_anti").unionByName(_of_isbns(received, late)).drop("_batch")
+        tagged = cut_lineage(apply_transfers(base, requests, shops).tagged)
+        write_batch(tagged.where("kind = 'status'").select("request_id", "status"), batch_id, status_path)
+        changed = tagged.where("kind = 'stock'").select("shop_id", "isbn", "quantity")
+        if not changed.isEmpty():
+            write_batch(changed, batch_id, stock_path)
 
     requests = stream_table(spark, requests_path, "transfer_requests")
     q = (requests.writeStream.option("checkpointLocation", f"{work}/checkpoint")
          .foreachBatch(apply).trigger(availableNow=True).start())
     _run(q)
-    statuses = read_if_exists(spark, status_path)
-    status_now = (latest(statuses, ["request_id"]) if statuses is not None
-                  else spark.createDataFrame([], "request_id long, status string"))
-    snapshots = read_if_exists(spark, stock_path)
-    if snapshots is None:
-        stock_now = stock.select("shop_id", "isbn", F.col("quantity").cast("bigint"))
-    else:
-        top = snapshots.agg(F.max("_batch")).first()[0]
-        stock_now = snapshots.filter(F.col("_batch") == top).drop("_batch")
-    return status_now.select("request_id", "status"), stock_now
+    statuses = _known(read_if_exists(spark, status_path), None, "request_id long, status string", spark)
+    changes = _known(read_if_exists(spark, stock_path), None, stock_schema, spark)
+    return latest(statuses, ["request_id"]).select("request_id", "status"), current_stock(stock, changes)

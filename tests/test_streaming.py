@@ -1,7 +1,9 @@
 """Streaming jobs fed file by file over two runs (a stop and a restart) equal the batch jobs."""
 
 import os
+import random
 import tempfile
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -77,3 +79,30 @@ def test_transfer_stream_applies_each_request_once_in_id_order(spark, sf):
     batch = apply_transfers(t.stock_levels, t.transfer_requests, t.shops)
     _same(statuses, batch.statuses)
     _same(stock.select("shop_id", "isbn", "quantity"), batch.stock)
+
+
+def test_late_transfers_fold_only_their_books_again(spark, monkeypatch):
+    pick = random.Random(5)
+    books = ["a", "b", "c", "d", None]
+    stock = spark.createDataFrame([(s, b, pick.choice([0, 3, 9, None])) for s in (1, 2, 3) for b in books[:4]], "shop_id int, isbn string, quantity int")
+    shops = spark.createDataFrame([(1,), (2,), (3,)], "shop_id int")
+    ask = lambda i, b: (i, datetime(2025, 1, 1), pick.randint(1, 3), pick.choice([1, 2, 3, 8]), b, pick.choice([1, 2, 4, 0, None]))
+    # the second run brings earlier requests for book a only, later ones for book b, and a repeated row
+    runs = [[ask(i, books[i % 5]) for i in range(20, 60)], [ask(i, "a") for i in range(10)] + [ask(i, "b") for i in range(60, 70)]]
+    runs[1].append(runs[0][3])
+    base = tempfile.mkdtemp(prefix="kvarn-stream-test-")
+    folded = []
+
+    def spied(start, requests, known):
+        folded.append({(r.isbn, r.request_id) for r in requests.collect()})
+        return apply_transfers(start, requests, known)
+
+    monkeypatch.setattr(jobs, "apply_transfers", spied)
+    table = lambda rows: spark.createDataFrame(rows, SCHEMAS["transfer_requests"])
+    for rows in runs:
+        table(rows).coalesce(1).write.mode("append").parquet(f"{base}/requests")
+        statuses, left = jobs.transfer_stream_apply(spark, stock, shops, f"{base}/requests", f"{base}/work")
+    whole = apply_transfers(stock, table(runs[0] + runs[1]), shops)
+    _same(statuses, whole.statuses)
+    _same(left.select("shop_id", "isbn", "quantity"), whole.stock)
+    assert folded[1] == {(r[4], r[0]) for r in runs[0] + runs[1] if r[4] == "a"} | {("b", i) for i in range(60, 70)}
