@@ -62,6 +62,30 @@ def test_resolve_titles(spark, catalogue):
     assert out[""] == ("ambiguous", None, 4)
 
 
+def test_resolve_titles_equal_all_pairs(spark):
+    """Made-up titles, some far longer than the longest stretch."""
+    import random
+
+    pick = random.Random(4)
+    titles = ["".join(pick.choice("Abå 🙂") for _ in range(pick.choice([0, 1, 2, 4, 9, 70]))) for _ in range(150)]
+    searches = {t[i:i + n].lower() for t in titles for i, n in ((0, 2), (1, 5), (3, 60), (0, 99))} | {"no such film", "x"}
+    movies = spark.createDataFrame(list(enumerate(titles)), "movie_id long, title string")
+    found = R.resolve_titles(movies, spark.createDataFrame([(s,) for s in searches], "search string"))
+    for r in found.collect():
+        held = [i for i, t in enumerate(titles) if r.search in t.lower()]
+        exact = [i for i in held if titles[i].lower() == r.search and r.search]
+        only = held if len(held) == 1 else exact if len(exact) == 1 else [None]
+        assert (r.candidates, r.movie_id) == (len(held), only[0]), r.search
+
+
+def test_title_stretches_are_not_broadcast(spark, sf):
+    from kvarn.sources.tables import Tables
+
+    movies = Tables(spark, sf).movies
+    found = R.resolve_titles(movies, movies.select(R.search_text(movies["title"]).alias("search")))
+    assert "BroadcastHashJoin [gram" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unit_vectors_have_unit_norm(spark, sf):
     from kvarn.sources.tables import Tables
 
