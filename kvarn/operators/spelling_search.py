@@ -37,7 +37,9 @@ def closest_names(searches: DataFrame, names: DataFrame, edits: int = 2, search:
     inside = moved.where("start + by >= 0 and start + by + width <= length(name)")
     offered = inside.select("name", "size", "i", F.substring("name", F.col("start") + F.col("by") + 1, F.col("width")).alias("piece")).distinct()
 
-    met = sought.join(offered, ["size", "i", "piece"]).select("search", "name").distinct()
-    near = met.withColumn("distance", F.levenshtein("search", "name", edits)).where("distance >= 0")
+    # A name offers dozens of stretches, which size estimates don't see: without the hint they would be broadcast.
+    # What meets is compared where it meets, so only near pairs are shuffled.
+    met = sought.join(offered.hint("merge"), ["size", "i", "piece"]).select("search", "name")
+    near = met.withColumn("distance", F.levenshtein("search", "name", edits)).where("distance >= 0").distinct()
     best = F.min("distance").over(Window.partitionBy("search"))
     return near.withColumn("_best", best).where("distance = _best").drop("_best")

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from kvarn.operators.spelling_search import closest_names
 from kvarn.plans import films
@@ -40,3 +41,9 @@ def test_films_of_equal_name_are_suggested_together(spark):
     searches = spark.createDataFrame([("latern",), ("lantern",), ("harbour",)], "search string")
     got = films.suggest_titles(movies, searches).collect()
     assert sorted((r.search, r.movie_id, r.distance) for r in got) == [("latern", 1, 1), ("latern", 2, 1)]
+
+
+def test_stretches_of_names_are_not_broadcast(spark, sf):
+    names = spark.read.parquet(f"{sf}/movies.parquet").select(F.col("title").alias("name"))
+    found = closest_names(names.select(F.col("name").alias("search")), names)
+    assert "BroadcastHashJoin [size" not in found._jdf.queryExecution().executedPlan().toString()
