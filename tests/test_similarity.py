@@ -1,6 +1,7 @@
 """Exact cosine top-n against a brute-force numpy ranking over every pair."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +81,23 @@ def test_lists_of_chosen_items_equal_those_of_the_whole_catalogue(spark):
     got = R.cosine_top_n(vectors, t.movies, "movie_id", "genre", 5, seeds=chosen)
     want = everything.where("seed_id in (1, 7)")
     assert want.count() == 10 and sorted(got.collect()) == sorted(want.collect())
+
+
+def test_memory_does_not_grow_with_all_features():
+    """Made-up items of many rare features, scored in one block, against plain sums over common features."""
+    import tracemalloc
+
+    pick = np.random.default_rng(2)
+    rows = pd.DataFrame({"sig": np.arange(2000), "feats": [np.unique(np.append(pick.integers(0, 30, 3), pick.integers(0, 30_000, 15))) for _ in range(2000)]})
+    rows["weights"] = [pick.random(len(f)) + 0.1 for f in rows["feats"]]
+    tracemalloc.start()
+    got = R._best_of_block(5)(rows[:40], rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+    unit = [dict(zip(f, w / np.linalg.norm(w))) for f, w in zip(rows["feats"], rows["weights"])]
+    for seed, found in got.groupby("sig_a"):
+        scores = [sum(w * other.get(f, 0) for f, w in unit[seed].items()) for other in unit]
+        best = sorted(range(2000), key=lambda i: (-round(scores[i], 9), i))[:5]
+        assert list(found["sig_b"]) == best and np.allclose(found["score"], [scores[i] for i in best])
+    assert got["sig_a"].nunique() == 40
