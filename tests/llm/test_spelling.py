@@ -17,8 +17,10 @@ def near(a, b):
 
 def test_variants_equal_all_pairs(spark):
     pick = random.Random(7)
-    words = {"".join(pick.choice("abÀ") for _ in range(pick.randint(5, 8))) for _ in range(250)}
+    words = sorted({"".join(pick.choice("abÀ") for _ in range(pick.randint(5, 8))) for _ in range(250)})
     often = {w: pick.choice([1, 4, 5, 6, 25, 30, 125]) for w in words}
+    # one word leads to another that leads to a third
+    often |= {"cccccc": 5, "cccccd": 25, "ccccdd": 125}
     rows = [(w, 0) for w, n in often.items() for _ in range(n)] + [(None, 0)] * 9
     got = {r.word: r for r in spelling.spelling_variants(spark.createDataFrame(rows, "word string, n int")).collect()}
     held = {w: n for w, n in often.items() if n >= 5 and len(w) >= 6}
