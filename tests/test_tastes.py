@@ -1,8 +1,11 @@
 """Films recommended to users against plain scores of every user and film."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 
-from kvarn.operators.tastes import recommend_unseen
+from kvarn.operators.tastes import _best_unseen, recommend_unseen
 from kvarn.plans import films
 from kvarn.sources.tables import Tables
 from tests.conftest import data_dir
@@ -51,3 +54,18 @@ def test_heavy_raters_and_empty_vectors(spark):
     assert [m for m, _ in got[1]] == [42, 40, 41, 43]
     assert got[2] == [(5, 1.0), (8, 1.0), (11, 1.0), (14, 1.0)]
     assert got[3] == [(0, 0.0), (1, 0.0), (2, 0.0), (3, 0.0)]
+
+
+def test_memory_does_not_grow_with_all_features():
+    """Made-up items of many rare features, scored in one block."""
+    pick = np.random.default_rng(3)
+    items = pd.DataFrame({"item": np.arange(4000), "feats": [np.unique(pick.integers(0, 30_000, 12)) for _ in range(4000)]})
+    items["weights"] = [np.ones(len(f)) for f in items["feats"]]
+    users = pd.DataFrame({"user": np.arange(20), "feats": items["feats"][:20], "weights": items["weights"][:20], "seen": [np.array([u + 1]) for u in range(20)]})
+    tracemalloc.start()
+    got = _best_unseen(3)(users, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+    first = got.sort_values(["user", "score"], ascending=[True, False]).groupby("user").first()
+    assert list(first["item"]) == list(range(20)) and np.allclose(first["score"], 1)
