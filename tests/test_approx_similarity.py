@@ -2,6 +2,7 @@
 
 import pytest
 
+from kvarn.operators.recommend import approx_cosine_top_n
 from kvarn.plans import films
 
 
@@ -20,3 +21,12 @@ def test_recall_and_exact_scores(spark, sf):
     for row in approx.sample(200, random_state=1).itertuples():
         a, b = vec.get(row.seed_id, {}), vec.get(row.movie_id, {})
         assert row.similarity == pytest.approx(sum(w * b.get(t, 0.0) for t, w in a.items()), abs=1e-6)
+
+
+def test_close_items_under_common_features_are_found(spark):
+    """Made-up items: many hold one of two features, and a few hold both."""
+    single = [(i, "ab"[i % 2], 1.0) for i in range(800)]
+    both = [(i, f, w) for i in range(800, 812) for f, w in (("a", 1.0), ("b", 1 + i / 10_000))]
+    vectors = spark.createDataFrame(single + both, "movie_id long, term string, weight double")
+    got = approx_cosine_top_n(vectors, vectors.select("movie_id"), "movie_id", "term", 10).where("seed_id >= 800").collect()
+    assert len(got) == 120 and all(r.movie_id >= 800 and r.similarity > 0.999 for r in got)
