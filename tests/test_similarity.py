@@ -101,3 +101,32 @@ def test_memory_does_not_grow_with_all_features():
         best = sorted(range(2000), key=lambda i: (-round(scores[i], 9), i))[:5]
         assert list(found["sig_b"]) == best and np.allclose(found["score"], [scores[i] for i in best])
     assert got["sig_a"].nunique() == 40
+
+
+def test_equal_vectors_are_found_once(spark):
+    # a made-up catalogue in which films 1 and 3 have the same vector
+    vectors = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "a", 1.0), (3, "b", 2.0), (3, "a", 1.0)], "movie_id long, feature string, weight double")
+    items, kept = R._signatures(vectors, "movie_id", "feature")
+    assert sorted(map(tuple, items.collect())) == [(1, 1), (2, 2), (3, 1)]
+    assert sorted((r.sig, list(r.feats)) for r in kept.collect()) == [(1, ["a", "b"]), (2, ["a"])]
+    # the search reads this table several times, so it is stored and not joined anew each time
+    assert "Join" not in items._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_block_equals_plain_products():
+    """Made-up items of few and of many features, so that seeds are scored by both ways."""
+    pick = np.random.default_rng(4)
+    n, width = 9000, 400
+    chance = 1 / np.arange(1, width + 1)
+    sizes = np.where(np.arange(n) % 3 == 0, 60, 4)
+    rows = pd.DataFrame({"sig": pick.permutation(n), "feats": [np.sort(pick.choice(width, k, False, chance / chance.sum())) for k in sizes]})
+    rows["weights"] = [pick.choice([1.0, 1.5], len(f)) for f in rows["feats"]]
+    got = R._best_of_block(5)(rows[:60], rows)
+    dense = np.zeros((n, width))
+    for line, f, w in zip(dense, rows["feats"], rows["weights"]):
+        line[f] = w / np.linalg.norm(w)
+    for i in range(60):
+        scores = dense @ dense[i]
+        best = np.lexsort((rows["sig"], -np.round(scores, 9)))[:5]
+        found = got[got["sig_a"] == rows["sig"][i]]
+        assert list(found["sig_b"]) == list(rows["sig"][best]) and np.allclose(found["score"], scores[best])
