@@ -130,3 +130,14 @@ def test_large_block_equals_plain_products():
         best = np.lexsort((rows["sig"], -np.round(scores, 9)))[:5]
         found = got[got["sig_a"] == rows["sig"][i]]
         assert list(found["sig_b"]) == list(rows["sig"][best]) and np.allclose(found["score"], scores[best])
+
+
+def test_folded_vectors_bound_every_cosine():
+    pick = np.random.default_rng(11)
+    vectors = np.where(pick.random((60, 900)) < 0.05, pick.random((60, 900)), 0.0)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    row, place = np.nonzero(vectors)
+    for columns in (16, 128, 2048):
+        folded = R._folded(row, place, vectors[row, place], 60, columns)
+        assert (folded @ folded.T >= vectors @ vectors.T - 1e-5).all()
+    assert np.allclose(folded @ folded.T, vectors @ vectors.T, atol=1e-5)
