@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from kvarn.operators import forecast
 from kvarn.operators.forecast import fit_ratings
 from kvarn.plans import films
 
@@ -72,3 +73,17 @@ def test_forecast_ignores_the_scored_ratings(spark, tmp_path):
         guesses.append({(r.user_id, r.movie_id): r.prediction for r in films.rating_forecast(spark, folder, cut).collect()})
     assert guesses[0].keys() == guesses[1].keys()
     assert all(guesses[0][k] == pytest.approx(guesses[1][k], abs=1e-9) for k in guesses[0])
+
+
+def test_each_round_of_effects_is_fitted_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    ratings = spark.createDataFrame([(u, m, float((u + m) % 5 - 2)) for u in range(20) for m in range(10)], "user long, film long, value double")
+    forecast._effects(ratings.mapInPandas(counted, ratings.schema), "user", "film", "value")
+    # once for each pull, and for users and films in every round
+    assert read.value == 200 * (2 + 2 * forecast.EFFECT_ROUNDS)
