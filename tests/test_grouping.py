@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from kvarn.operators import grouping
 from kvarn.operators.grouping import group_by_centres
 from kvarn.plans import film_lists, films
 from tests.conftest import data_dir
@@ -70,3 +71,17 @@ def test_equal_and_unrelated_vectors(spark):
     assert sorted({r.group for r in got}) == [1, 2, 3] and len(got) == 6
     empty = group_by_centres(vectors.limit(0), start.limit(0), 0)
     assert empty.collect() == []
+
+
+def test_rounds_store_nothing(spark, monkeypatch):
+    # random points whose start says nothing about where they are
+    points = np.random.default_rng(3).random((200, 2))
+    rows = [(i, name, float(x)) for i, point in enumerate(points) for name, x in zip("xy", point)]
+    vectors = spark.createDataFrame(rows, "id long, feature string, weight double")
+    start = vectors.select("id").distinct().selectExpr("id", "cast(id % 4 as int) + 1 as group")
+    stored, real = [], grouping.cut_lineage
+    monkeypatch.setattr(grouping, "cut_lineage", lambda df: stored.append(1) or real(df))
+    got = [tuple(r) for r in group_by_centres(vectors, start, 4).collect()]
+    dense, ids = _matrix(rows)
+    _check(dense, ids, got, np.arange(200) % 4, 4)
+    assert len(stored) == 3
