@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kvarn.plans import analysis, bookstore, films, members
+from kvarn.sources.tables import Tables
 
 
 def plan_of(df) -> str:
@@ -42,3 +43,13 @@ def test_global_positions_use_range_partitions(spark, sf):
     # the ranges are checkpointed: each partition holds one range of positions, and there are several
     ranges = placed.groupBy(F.spark_partition_id().alias("p")).agg(F.min("position").alias("a"), F.max("position").alias("b"), F.count(F.lit(1)).alias("n")).collect()
     assert len(ranges) > 1 and all(r["b"] - r["a"] + 1 == r["n"] for r in ranges)
+
+
+def test_film_tables_are_not_broadcast_for_recommendations(spark, sf):
+    movies = Tables(spark, sf).movies
+    vectors = films.genre_counts(movies)
+    ratings = movies.selectExpr("movie_id", "cast(movie_id as double) as weighted_rating")
+    searches = spark.createDataFrame([("silent harbor",)], "search string")
+    top = films.R.cosine_top_n(vectors, movies, "movie_id", "genre", 3, seeds=movies.select("movie_id").where("movie_id < 9"))
+    for df in (films._with_titles(films.R.rerank_by_rating(top, ratings, "movie_id"), movies), films.R.resolve_titles(movies, searches)):
+        assert "BroadcastHashJoin" not in plan_of(df)
